@@ -133,7 +133,9 @@ def extraction_diff(extract: DataFrame) -> DataFrame:
     # Added at t: present at t, absent at prev(t).
     cur = timed.filter(F.col("prev_ts").isNotNull()).select(*SCOPE_COLUMNS, TS, PATH, F.col("prev_ts").alias("_other"))
     # Removed at next(t): present at t, absent at next(t).
-    old = timed.filter(F.col("next_ts").isNotNull()).select(*SCOPE_COLUMNS, F.col("next_ts").alias(TS), PATH, F.col(TS).alias("_other"))
+    old = timed.filter(F.col("next_ts").isNotNull()).select(
+        *SCOPE_COLUMNS, F.col("next_ts").alias(TS), PATH, F.col("next_ts").alias("_other")
+    )
     probe = present.select(*SCOPE_COLUMNS, F.col(TS).alias("_other"), PATH)
     added = null_safe_join(cur, probe, SCOPE_COLUMNS + ["_other", PATH], "left_anti")
     removed = null_safe_join(old, probe, SCOPE_COLUMNS + ["_other", PATH], "left_anti")
