@@ -46,6 +46,10 @@ from bomflow.schemas import (
 )
 
 FOUND, MISSING, NONE = "found", "missing", "none"
+# A target's parent key: whether it has a parent, and the parent path ('' when it has none).
+# Both are never null, so joins on them infer no null filter that Spark would push below the
+# node dedupe (which would give that branch an exchange of its own instead of a reused one).
+PARENT_KEY = ["_has_parent", "_parent"]
 
 
 def extract_nodes(extract: DataFrame) -> DataFrame:
@@ -140,11 +144,15 @@ def ancestor_presence(nodes: DataFrame) -> DataFrame:
 
 
 def _parent_ancestors(parents: DataFrame, sep: str, width: int) -> DataFrame:
-    """(parent, distance, ref_key) for every segment of each distinct parent path, nearest first."""
+    """(parent key, distance, ref_key) for every segment of each distinct parent path, nearest first."""
     segs = F.split(F.col("_parent"), "\\" + sep if not sep.isalnum() else sep, -1)
-    exploded = parents.select("_parent", F.posexplode(F.reverse(segs)).alias("pos", "segment"))
+    # The outer form infers no filter on the parent path, so nothing is pushed below the node
+    # dedupe and every use of the nodes shares one exchange; rows without ancestors are dropped after.
+    exploded = parents.select(
+        *PARENT_KEY, F.posexplode_outer(F.when(F.col("_has_parent"), F.reverse(segs))).alias("pos", "segment")
+    ).filter(F.col("pos").isNotNull())
     return exploded.select(
-        "_parent", (F.col("pos") + 1).cast("int").alias("distance"), segment_key("segment", width).alias("ref_key")
+        *PARENT_KEY, (F.col("pos") + 1).cast("int").alias("distance"), segment_key("segment", width).alias("ref_key")
     )
 
 
@@ -155,10 +163,10 @@ def resolve_parent_paths(
     sep: str = PATH_SEP,
     width: int = KEY_WIDTH,
 ) -> DataFrame:
-    """Decide the inherited code of each distinct parent path in ``parents._parent``.
+    """Decide the inherited code of each distinct parent key (``PARENT_KEY`` columns of ``parents``).
 
-    Returns (_parent, value, distance, status) for parents where some ancestor
-    decides; parents without a deciding ancestor are absent.
+    Returns the parent key with value, distance and status for parents where
+    some ancestor decides; parents without a deciding ancestor are absent.
     """
     if on_missing not in ("stop", "skip"):
         raise ValueError("on_missing must be 'stop' or 'skip'")
@@ -169,16 +177,16 @@ def resolve_parent_paths(
     valid = matched & is_valid_code(F.col("_code"))
     deciding = valid | (~matched) if on_missing == "stop" else valid
     decided = marked.filter(deciding).select(
-        "_parent",
+        *PARENT_KEY,
         F.struct(
             F.col("distance"),
             F.when(valid, F.lit(FOUND)).otherwise(F.lit(MISSING)).alias("status"),
             F.when(valid, normalize_code(F.col("_code"))).otherwise(F.lit("0")).alias("value"),
         ).alias("_d"),
     )
-    nearest = decided.groupBy("_parent").agg(F.min("_d").alias("_d"))
+    nearest = decided.groupBy(*PARENT_KEY).agg(F.min("_d").alias("_d"))
     return nearest.select(
-        "_parent", F.col("_d.value").alias("value"), F.col("_d.distance").alias("distance"), F.col("_d.status").alias("status")
+        *PARENT_KEY, F.col("_d.value").alias("value"), F.col("_d.distance").alias("distance"), F.col("_d.status").alias("status")
     )
 
 
@@ -200,10 +208,11 @@ def inherit_from_ancestor(
     one output row per target row.
     """
     lookup = lookup if lookup is not None else ref_code_lookup(nodes)
-    with_parent = targets.withColumn("_parent", parent_path(F.col(PATH), sep))
-    parents = with_parent.select("_parent").filter(F.col("_parent").isNotNull()).distinct()
+    parent = parent_path(F.col(PATH), sep)
+    with_parent = targets.withColumn("_has_parent", parent.isNotNull()).withColumn("_parent", F.coalesce(parent, F.lit("")))
+    parents = with_parent.select(*PARENT_KEY).distinct()
     resolved = resolve_parent_paths(parents, lookup, on_missing, sep, width)
-    out = with_parent.join(resolved, "_parent", "left").drop("_parent")
+    out = with_parent.join(resolved, PARENT_KEY, "left").drop(*PARENT_KEY)
     return (
         out.withColumn("value", F.coalesce(F.col("value"), F.lit(default)))
         .withColumn("status", F.coalesce(F.col("status"), F.lit(NONE)))
