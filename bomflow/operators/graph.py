@@ -90,21 +90,23 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFram
 
     Breadth-first and semi-naive: round d extends only the pairs first reached in
     round d-1 by one edge, and keeps the pairs never reached before, so every
-    pair gets its shortest distance the first time it appears.
+    pair gets its shortest distance the first time it appears.  Each round
+    checkpoints just its new pairs; the pairs reached so far are the union of
+    those checkpointed pieces, so lineage stays one level deep.
     """
-    step = edges.select("src", "dst").distinct()
-    reached = _cut(step.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.lit(1).alias("d")))
-    frontier = reached
+    step = _cut(edges.select("src", "dst").distinct())
+    frontier = _cut(step.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.lit(1).alias("d")))
+    reached = frontier
     for i in range(2, max_iterations + 2):
         candidates = (
             frontier.join(step, frontier["c"] == step["src"], "inner")
             .select("a", F.col("dst").alias("c"))
             .distinct()
         )
-        new = _cut(candidates.join(reached, ["a", "c"], "left_anti").withColumn("d", F.lit(i)))
+        new = _cut(candidates.join(reached.select("a", "c"), ["a", "c"], "left_anti").withColumn("d", F.lit(i)))
         if new.isEmpty():
             break
-        reached = _cut(reached.unionByName(new))
+        reached = reached.unionByName(new)
         frontier = new
     else:
         raise RuntimeError("transitive closure did not converge")
@@ -116,16 +118,15 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFram
 def cyclic_core(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Edges that can lie on a cycle: repeatedly drop edges leaving a sink or entering a source."""
     core = _cut(edges.select("src", "dst").distinct())
+    size = core.count()
     for _ in range(max_iterations):
-        has_out = core.select(F.col("src").alias("k")).distinct()
-        has_in = core.select(F.col("dst").alias("k")).distinct()
-        trimmed = core.join(has_out.withColumnRenamed("k", "dst"), "dst", "left_semi").join(
-            has_in.withColumnRenamed("k", "src"), "src", "left_semi"
-        )
-        trimmed = _cut(trimmed.select("src", "dst"))
-        if trimmed.count() == core.count():
+        has_out = core.select(F.col("src").alias("dst")).distinct()
+        has_in = core.select(F.col("dst").alias("src")).distinct()
+        trimmed = _cut(core.join(has_out, "dst", "left_semi").join(has_in, "src", "left_semi").select("src", "dst"))
+        trimmed_size = trimmed.count()
+        if trimmed_size == size:
             return trimmed
-        core = trimmed
+        core, size = trimmed, trimmed_size
     raise RuntimeError("cycle trimming did not converge")
 
 
