@@ -87,5 +87,8 @@ def run_timestamp_str(run_ts: dt.datetime | str) -> str:
 
 
 def history_time(c: Column | str) -> Column:
-    """A published ``processingDate`` (``yyyy-MM-dd HH:mm:ss`` with 0-3 fraction digits) as a timestamp."""
-    return _col(c).try_cast("timestamp")
+    """A published ``processingDate`` (``yyyy-MM-dd HH:mm:ss`` with 0-3 fraction digits) as a UTC timestamp.
+
+    The text carries no zone; a 'Z' suffix makes the cast independent of the session time zone.
+    """
+    return F.concat(_col(c), F.lit("Z")).try_cast("timestamp")

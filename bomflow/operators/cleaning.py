@@ -1,0 +1,56 @@
+"""Table-level cleaning steps: each adds or rewrites columns of a DataFrame with built-in expressions."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bomflow.functions.codes import is_valid_code, normalize_code
+from bomflow.functions.paths import segment_key
+from bomflow.functions.text import strip_banner
+from bomflow.functions.times import extraction_time, extraction_time_text, run_timestamp, run_timestamp_str
+from bomflow.schemas import CONFIG_BANNER, INHERITED_CONFIG, KEY_WIDTH, LOCAL_CONFIG
+
+
+def stringify_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cast every (or every listed) column to string in one projection; nulls stay null."""
+    targets = set(columns) if columns is not None else set(df.columns)
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in targets else F.col(f"`{c}`") for c in df.columns])
+
+
+def normalize_timestamps(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
+    """Rewrite ``ddMMyy?HHmmss`` texts as ``MM/dd/20yy HH:mm:ss...`` (null under 11 characters)."""
+    return df.withColumn(name or col, extraction_time_text(col))
+
+
+def parse_timestamps(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
+    """Parse extraction-time texts into UTC timestamps; malformed or impossible values become null."""
+    return df.withColumn(name or col, extraction_time(col))
+
+
+def stamp_run_time(df: DataFrame, name: str, run_ts: dt.datetime | str, as_string: bool = False) -> DataFrame:
+    """Add the run time as a timestamp, or as ``yyyy-MM-dd HH:mm:ss`` text."""
+    return df.withColumn(name, F.lit(run_timestamp_str(run_ts)) if as_string else run_timestamp(run_ts))
+
+
+def validate_codes(df: DataFrame, col: str, name: str = "is_valid") -> DataFrame:
+    """Flag codes of exactly two ASCII letters or digits (null and anything else is invalid)."""
+    return df.withColumn(name, is_valid_code(col))
+
+
+def normalize_codes(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
+    """Drop leading zeros of all-digit codes ('07' -> '7'); other values are kept."""
+    return df.withColumn(name or col, normalize_code(col))
+
+
+def strip_banners(df: DataFrame, columns: Sequence[str] = (INHERITED_CONFIG, LOCAL_CONFIG), banner: str = CONFIG_BANNER) -> DataFrame:
+    """Remove every exact occurrence of the banner from the configuration columns."""
+    return df.withColumns({c: strip_banner(c, banner) for c in columns})
+
+
+def segment_keys(df: DataFrame, col: str, name: str = "ref_key", width: int = KEY_WIDTH) -> DataFrame:
+    """The part-id key of a segment column: its first ``width`` characters."""
+    return df.withColumn(name, segment_key(col, width))

@@ -27,8 +27,14 @@ def with_extraction_time(extract: DataFrame, name: str = TS) -> DataFrame:
 
 
 def perimeter_latest_extraction(extract: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
-    """Latest parsed extraction time per scope, stamped with the run time (5 perimeter columns)."""
-    parsed = extract.select(*SCOPE_COLUMNS, extraction_time(TS_TEXT).alias("timestampExtraction"))
+    """Latest parsed extraction time per scope, stamped with the run time (5 perimeter columns).
+
+    All rows of one run share their time text, so (scope, text) pairs are
+    deduplicated first -- partially, inside each map task -- and each distinct
+    text is parsed once instead of once per row.
+    """
+    runs = extract.select(*SCOPE_COLUMNS, TS_TEXT).distinct()
+    parsed = runs.select(*SCOPE_COLUMNS, extraction_time(TS_TEXT).alias("timestampExtraction"))
     latest = parsed.groupBy(*SCOPE_COLUMNS).agg(F.max("timestampExtraction").alias("timestampExtraction"))
     return rename_columns(latest, PERIMETER_RENAMES).withColumn("processingTime", run_timestamp(run_ts))
 
@@ -58,8 +64,8 @@ def distinct_extractions(extract: DataFrame) -> DataFrame:
 
 def extraction_history_per_scope(extract: DataFrame) -> DataFrame:
     """Per scope: rows, distinct parsed times, first and last time, rows whose time did not parse."""
-    parsed = with_extraction_time(extract.select(*SCOPE_COLUMNS, TS_TEXT))
-    per_time = parsed.groupBy(*SCOPE_COLUMNS, TS).agg(F.count(F.lit(1)).alias("n"))
+    per_text = extract.groupBy(*SCOPE_COLUMNS, TS_TEXT).agg(F.count(F.lit(1)).alias("n"))
+    per_time = with_extraction_time(per_text).groupBy(*SCOPE_COLUMNS, TS).agg(F.sum("n").alias("n"))
     return per_time.groupBy(*SCOPE_COLUMNS).agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.count(TS).cast("long").alias("n_extractions"),

@@ -123,24 +123,28 @@ def ancestor_segments(paths: DataFrame, path: str = PATH, sep: str = PATH_SEP, w
 
 def ref_code_lookup(nodes: DataFrame) -> DataFrame:
     """One row per non-null ref_id: the own code of its node with the smallest path, unvalidated."""
-    best = F.min(F.struct(F.col(PATH), F.col(CODE))).alias("_best")
-    return (
-        nodes.filter(F.col(REF_ID).isNotNull())
-        .groupBy(REF_ID)
-        .agg(best)
-        .select(REF_ID, F.col(f"_best.{PATH}").alias("source_path"), F.col(f"_best.{CODE}").alias(CODE))
+    return lookup_first(nodes).withColumnRenamed(PATH, "source_path")
+
+
+def lookup_first(df: DataFrame, key: str = REF_ID, order_by: str = PATH, value: str = CODE) -> DataFrame:
+    """One (key, order_by, value) row per non-null key: the row least by ``order_by``; rows are never multiplied."""
+    best = F.min(F.struct(F.col(order_by), F.col(value))).alias("_best")
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(best).select(
+        key, F.col(f"_best.{order_by}").alias(order_by), F.col(f"_best.{value}").alias(value)
     )
 
 
+def ancestor_exists(ancestors: DataFrame, nodes: DataFrame, key: str = "ref_key") -> DataFrame:
+    """Each ancestor row with ``has_node``: whether some node carries its key as ref_id."""
+    ids = nodes.select(F.col(REF_ID).alias(key)).filter(F.col(key).isNotNull()).distinct().withColumn("has_node", F.lit(True))
+    return ancestors.join(ids, key, "left").withColumn("has_node", F.coalesce(F.col("has_node"), F.lit(False)))
+
+
 def ancestor_presence(nodes: DataFrame) -> DataFrame:
     """For each ancestor key named in a node path: is there a node with that ref_id, and on how many paths."""
     keys = ancestor_segments(nodes).select(PATH, "ref_key").distinct()
     per_key = keys.groupBy("ref_key").agg(F.count(F.lit(1)).alias("n_paths"))
-    ids = nodes.select(F.col(REF_ID).alias("ref_key")).filter(F.col("ref_key").isNotNull()).distinct()
-    ids = ids.withColumn("has_node", F.lit(True))
-    return per_key.join(ids, "ref_key", "left").select(
-        "ref_key", F.coalesce(F.col("has_node"), F.lit(False)).alias("has_node"), "n_paths"
-    )
+    return ancestor_exists(per_key, nodes).select("ref_key", "has_node", "n_paths")
 
 
 def _parent_ancestors(parents: DataFrame, sep: str, width: int) -> DataFrame:

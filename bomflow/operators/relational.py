@@ -145,3 +145,9 @@ def join_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str
     li = add_row_index(left, left_order, name)
     ri = add_row_index(right, right_order, name)
     return li.join(ri, name, "inner")
+
+
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+    """One whole row per key: the least by ``order_by`` (all other columns when None), deterministic."""
+    order = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
+    return first_by_order(df, keys, order)

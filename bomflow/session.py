@@ -19,7 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -100,12 +99,3 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(conf).delete(hpath, True)
-

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 BULK = "bulk-ndjson"
 ACTION = '{"index":{}}'
+# Timestamps are written as UTC instants, whatever the session time zone.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'", "timeZone": "UTC"}
 
 
 def bulk_lines(df: DataFrame) -> DataFrame:
     """(action, document) per row: the index action without id and the row as one line of JSON."""
-    doc = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"})
+    doc = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_OPTIONS)
     return df.select(F.lit(ACTION).alias("action"), doc.alias("document"))
 
 
@@ -62,5 +64,5 @@ def read_bulk(spark: SparkSession, target: str) -> DataFrame:
 def read_documents(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """The documents of a bulk NDJSON index parsed with ``schema``; absent fields read as null."""
     return read_bulk(spark, target).select(
-        F.from_json("document", schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}).alias("d")
+        F.from_json("document", schema, JSON_OPTIONS).alias("d")
     ).select("d.*")
