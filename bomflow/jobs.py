@@ -352,7 +352,7 @@ def config_expression_terms(spark: SparkSession, folder: str) -> DataFrame:
 def ref_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of the part-id graph."""
     nodes = nodes_of(spark, folder)
-    return graph.connected_components(graph.key_vertices(nodes), graph.key_edges(nodes))
+    return graph.connected_components(graph.key_vertices(nodes), graph.key_star_edges(nodes))
 
 
 def ref_graph_cycles(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,17 @@ def key_edges(nodes: DataFrame, sep: str = PATH_SEP, width: int = KEY_WIDTH) ->
     ).distinct()
 
 
+def key_star_edges(nodes: DataFrame, sep: str = PATH_SEP, width: int = KEY_WIDTH) -> DataFrame:
+    """Distinct undirected links (src, dst) from each path's first key to each of its other keys.
+
+    All keys of one path are connected, so these links give the same connected
+    components as the consecutive-segment edges, while a label crosses a whole
+    path in one propagation round instead of one round per level.
+    """
+    keyed = path_keys(nodes, sep, width)
+    return keyed.select(F.col("keys")[0].alias("src"), F.explode(F.slice("keys", 2, 1 << 30)).alias("dst")).distinct()
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
     checkpoint_dir(df.sparkSession)
