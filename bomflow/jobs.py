@@ -338,7 +338,7 @@ def predict_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def designation_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Part ids that share normalised English and French designations."""
-    return text_analysis.designation_clusters(nodes_of(spark, folder))
+    return text_analysis.designation_clusters(extract_table(spark, folder))
 
 
 def config_expression_terms(spark: SparkSession, folder: str) -> DataFrame:

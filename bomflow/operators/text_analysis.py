@@ -65,14 +65,16 @@ def designation_key(c: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(words)), " ")
 
 
-def designation_clusters(nodes: DataFrame, min_ids: int = 2) -> DataFrame:
-    """Part ids grouped by normalised English and French designations.
+def designation_clusters(extract: DataFrame, min_ids: int = 2) -> DataFrame:
+    """Part ids grouped by normalised English and French designations, over all extract rows.
 
     Each distinct (ref_id, designation key) is one member; clusters with at
     least ``min_ids`` distinct ids are reported, one row per member, so the
-    output grows with the members and never with pairs of them.
+    output grows with the members and never with pairs of them.  The
+    placeholder id takes part: a placeholder in a real part's cluster shows
+    which part those occurrences most likely are.  ``n_nodes`` counts the rows.
     """
-    keyed = nodes.filter(F.col(REF_ID).isNotNull()).select(
+    keyed = extract.filter(F.col(REF_ID).isNotNull()).select(
         REF_ID,
         designation_key(F.col("ref_e_description_uk")).alias("en_key"),
         designation_key(F.col("ref_e_name")).alias("fr_key"),

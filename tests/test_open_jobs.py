@@ -24,9 +24,9 @@ def py_key(text):
 
 
 def test_designation_clusters_match_python(spark, data_dir):
-    nodes = jobs.nodes_of(spark, os.path.join(data_dir, "sf0.01"))
+    extract = jobs.extract_table(spark, os.path.join(data_dir, "sf0.01"))
     members = {}
-    for r in nodes.select("ref_id", "ref_e_description_uk", "ref_e_name").collect():
+    for r in extract.select("ref_id", "ref_e_description_uk", "ref_e_name").collect():
         if r[0] is None:
             continue
         key = (py_key(r[1]), py_key(r[2]))
@@ -34,7 +34,7 @@ def test_designation_clusters_match_python(spark, data_dir):
             continue
         members.setdefault(key, set()).add(r[0])
     want = {(k, i) for k, ids in members.items() if len(ids) >= 2 for i in ids}
-    got = {((r["en_key"] or None, r["fr_key"] or None), r["ref_id"]) for r in text_analysis.designation_clusters(nodes).collect()}
+    got = {((r["en_key"] or None, r["fr_key"] or None), r["ref_id"]) for r in text_analysis.designation_clusters(extract).collect()}
     norm = {((a or None, b or None), i) for (a, b), i in want}
     assert got == norm
     assert norm
