@@ -151,3 +151,42 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] |
     """One whole row per key: the least by ``order_by`` (all other columns when None), deterministic."""
     order = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
     return first_by_order(df, keys, order)
+
+
+def skew_safe_lookup_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_by: Sequence[str] | None = None,
+    min_rows: int = 1_000_000,
+    max_hot_keys: int = 1000,
+    salts: int = 32,
+    sample_fraction: float = 0.01,
+) -> DataFrame:
+    """Join ``left`` to ``right`` (at most one row per key) without piling a hot key into one task.
+
+    The keys of ``left`` with at least ``min_rows`` rows -- estimated on a
+    ``sample_fraction`` sample, at most ``max_hot_keys`` of them, so the list has
+    a proven bound and is broadcast -- are spread over ``salts`` sub-keys: each left row of a
+    hot key gets a salt from a hash of ``salt_by`` (deterministic, so a recomputed
+    task gives the same rows), and the matching right row is replicated once per
+    salt.  Other keys keep salt 0 and join as usual.  This holds whether or not
+    AQE's own skew handling triggers.
+    """
+    keys = list(keys)
+    # Hot keys are found on a sample of the left rows: it only steers partitioning, never the result.
+    sampled = left.sample(fraction=sample_fraction, seed=17) if sample_fraction < 1.0 else left
+    threshold = max(1, int(min_rows * sample_fraction))
+    counts = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= threshold)
+    hot = counts.orderBy(F.col("_n").desc()).limit(max_hot_keys).select(*keys, F.lit(True).alias("_hot"))
+    hot = F.broadcast(hot)
+    spread = [F.col(c) for c in (salt_by or [c for c in left.columns if c not in keys])]
+    salted_left = left.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    salted_right = right.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+    return salted_left.join(salted_right, keys + ["_salt"], how).drop("_salt")
