@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,15 +58,15 @@ def filter_sentinels(df: DataFrame, sentinels: Mapping[str, str]) -> DataFrame:
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the least by ``order`` (ascending, nulls first, strings by code point).
 
-    Planned as a grouped ``min`` over a struct, which Spark partially aggregates
-    before the shuffle, so a key repeated across many input partitions -- or a hot
-    key holding a large share of the rows -- reaches the exchange as one row per
-    map task.  Columns not in ``keys`` or ``order`` follow the chosen row.
+    Planned as ``row_number() = 1`` over a window, which Spark turns into a
+    partial group limit before the shuffle and a final one after it: a key
+    repeated across many input partitions -- or a hot key holding a large share
+    of the rows -- reaches the exchange as one row per map task.  Columns not in
+    ``keys`` or ``order`` break remaining ties, so the choice is deterministic.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in list(order) + rest]).select(*df.columns)
+    ranking = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in [*order, *rest]])
+    return df.withColumn("_rank", F.row_number().over(ranking)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_per_group(df: DataFrame, keys: Sequence[str], ts: str, alias: str | None = None) -> DataFrame:
