@@ -184,17 +184,23 @@ def resolve_parent_paths(
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     valid = matched & is_valid_code(F.col("_code"))
     deciding = valid | (~matched) if on_missing == "stop" else valid
-    decided = marked.filter(deciding).select(
-        *PARENT_KEY,
-        F.struct(
-            F.col("distance"),
-            F.when(valid, F.lit(FOUND)).otherwise(F.lit(MISSING)).alias("status"),
-            F.when(valid, normalize_code(F.col("_code"))).otherwise(F.lit("0")).alias("value"),
-        ).alias("_d"),
-    )
-    nearest = decided.groupBy(*PARENT_KEY).agg(F.min("_d").alias("_d"))
+    # The nearest deciding ancestor per parent.  A parent has one ancestor per distance, so the
+    # decision is packed into one long -- the distance, then a flag set for 'missing', then the two
+    # ASCII characters of a valid code -- and the nearest is a plain ``min``, which Spark
+    # hash-aggregates (partially, before the shuffle) instead of sorting the exploded ancestors.
+    code = F.col("_code")
+    packed = F.col("distance").cast("long") * F.lit(1 << 15) + F.when(
+        valid, F.ascii(F.substring(code, 1, 1)) * 128 + F.ascii(F.substring(code, 2, 1))
+    ).otherwise(F.lit(1 << 14))
+    nearest = marked.filter(deciding).groupBy(*PARENT_KEY).agg(F.min(packed).alias("_p"))
+    p = F.col("_p")
+    found = F.shiftright(p, 14).bitwiseAND(F.lit(1)) == 0
+    chars = F.concat(F.char(F.shiftright(p, 7).bitwiseAND(F.lit(127))), F.char(p.bitwiseAND(F.lit(127))))
     return nearest.select(
-        *PARENT_KEY, F.col("_d.value").alias("value"), F.col("_d.distance").alias("distance"), F.col("_d.status").alias("status")
+        *PARENT_KEY,
+        F.when(found, normalize_code(chars)).otherwise(F.lit("0")).alias("value"),
+        F.shiftright(p, 15).cast("int").alias("distance"),
+        F.when(found, F.lit(FOUND)).otherwise(F.lit(MISSING)).alias("status"),
     )
 
 

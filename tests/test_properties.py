@@ -10,7 +10,7 @@ from bomflow.operators.hierarchy import boundary_parts, extract_nodes, inherit_f
 from tests.helpers import extract_rows
 
 IDS = [c * 10 for c in "ABCDEFGH"]
-CODES = ["12", "07", "AB", "N/A", "", None, "1", "00"]
+CODES = ["12", "07", "AB", "N/A", "", None, "1", "00", "z9", "0A", "é1", "Zz"]
 
 
 def model(rows, on_missing):
