@@ -15,10 +15,10 @@ on the number of targets or on tree depth:
    resolved once.
 3. A left join to the lookup marks each ancestor found / invalid / missing.
    The lookup grows with the data, so no broadcast is forced: AQE broadcasts it
-   at run time when it is small, and otherwise splits skewed partitions (root
-   ids are on every path, so they are the hot keys).
-4. Per parent path the nearest deciding ancestor wins (grouped ``min`` over a
-   struct led by the distance, partially aggregated before the shuffle).
+   at run time when it is small.  Root ids are on every path, so they are the
+   hot keys: keys seen on many rows are salted over several tasks.
+4. Per parent path the nearest deciding ancestor wins (grouped ``min`` over one
+   long led by the distance, hash-aggregated partially before the shuffle).
 5. The result is joined back to the targets and the default filled in.
 """
 
