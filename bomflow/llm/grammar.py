@@ -141,6 +141,10 @@ class Block:
         skipped = int(ends[a - 1]) if a else 0
         return expand(symbols[a:b], self._rules)[start - skipped : stop - skipped].astype("<u4")
 
+    def all_ids(self) -> np.ndarray:
+        """The ids of all documents, one after another."""
+        return expand(self._symbols, self._rules).astype("<u4")
+
 
 def _block_row(shard: int, block: int, doc_ids: list[int], ids: list[np.ndarray]) -> dict:
     sizes = np.array([len(x) for x in ids], "<i8")
@@ -195,19 +199,32 @@ def write_token_files(
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     rows = rows.withColumn("id", F.when(F.col("id").isNull(), F.raise_error(F.lit("a document has no id"))).otherwise(F.col("id")))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(folder)
+    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{folder}/blocks")
+    _block_starts(docs.sparkSession.read.parquet(f"{folder}/blocks")).write.parquet(f"{folder}/starts")
+
+
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """(shard, block, block_start): ids before each block, those of earlier shards (one row each) and of earlier blocks of its own."""
+    sizes = blocks.select("shard", "block", "n_ids")
+    shards = sizes.groupBy("shard").agg(F.sum("n_ids").alias("total"))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = shards.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shard_start"))
+    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("block_start", F.coalesce(F.sum("n_ids").over(within), F.lit(0))).join(shards, "shard")
+    return starts.select("shard", "block", (F.col("shard_start") + F.col("block_start")).alias("block_start"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per written document: doc_id, start (ids of all documents before it), n_tokens and ids (uint32 bytes)."""
-    files = spark.read.parquet(folder)
+    files = spark.read.parquet(f"{folder}/blocks")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 block = Block(row)
-                before = np.cumsum(block.sizes) - block.sizes
+                ends = np.cumsum(block.sizes)
+                before, ids = ends - block.sizes, block.all_ids()
                 for a in range(0, len(block.sizes), 500):
                     part = range(a, min(a + 500, len(block.sizes)))
                     yield pa.RecordBatch.from_arrays(
@@ -217,20 +234,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                             pa.array(block.doc_ids[part.start : part.stop]),
                             pa.array(before[part.start : part.stop]),
                             pa.array(block.sizes[part.start : part.stop]),
-                            pa.array([block.ids(k).tobytes() for k in part], pa.binary()),
+                            pa.array([ids[before[k] : ends[k]].tobytes() for k in part], pa.binary()),
                         ],
                         ["shard", "block", "doc_id", "before", "n_tokens", "ids"],
                     )
 
     found = files.mapInArrow(documents, "shard int, block int, doc_id bigint, before bigint, n_tokens bigint, ids binary")
-    # Ids before a block: those of all earlier shards (one row per shard) and of earlier blocks of its shard.
-    sizes = files.select("shard", "block", "first_doc", "n_ids")
-    shards = sizes.groupBy("shard").agg(F.sum("n_ids").alias("total"))
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shard_start"))
-    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("block_start", F.coalesce(F.sum("n_ids").over(within), F.lit(0))).join(shards, "shard")
-    starts = starts.select("shard", "block", (F.col("shard_start") + F.col("block_start")).alias("block_start"))
+    starts = spark.read.parquet(f"{folder}/starts")
     return found.join(starts, ["shard", "block"]).select(
         "doc_id", (F.col("block_start") + F.col("before")).alias("start"), "n_tokens", "ids"
     )
