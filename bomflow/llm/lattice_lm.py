@@ -41,6 +41,9 @@ KINDS = 7
 # Words looked up without a join: the most frequent ones of the training texts.
 FREQUENT = 50_000
 
+# Texts whose words are counted and scored together; each distinct word's spellings are summed once.
+GROUP_BYTES = 20_000_000
+
 _START = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.frombuffer(bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256)), np.uint8)
@@ -175,7 +178,7 @@ def word_counts(texts: DataFrame, kinds: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for group in in_groups(batch.column(0)):
+            for group in in_groups(batch.column(0), GROUP_BYTES):
                 text, words = words_of(group)
                 kind = batch.column(1).slice(start, len(group)).to_numpy()[text]
                 pair, n = np.unique(words.indices.to_numpy() * np.int64(kinds) + kind, return_counts=True)
@@ -259,7 +262,7 @@ def score_texts(
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             start = 0
-            for group in in_groups(batch.column(2)):
+            for group in in_groups(batch.column(2), GROUP_BYTES):
                 m = len(group)
                 at, coded = words_of(group)
                 names, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
