@@ -40,12 +40,13 @@ def extraction_time(c: Column | str) -> Column:
     t = _col(c)
 
     def part(pos: int) -> Column:
-        return F.substring(t, pos, 2).cast("int")
+        return F.substring(t, pos, 2).try_cast("int")
 
     parsed = F.try_make_timestamp(
         F.lit(2000) + part(5), part(3), part(1), part(8), part(10), part(12), F.lit("UTC")
     )
-    return F.when(t.rlike(_WELL_FORMED), parsed)
+    # make_timestamp takes second 60 for the next minute.
+    return F.when(t.rlike(_WELL_FORMED) & (part(12) < 60), parsed)
 
 
 def malformed_time_reason(c: Column | str) -> Column:

@@ -12,6 +12,8 @@ checkpoint folder, so a lost executor recomputes one step, not the whole loop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(ref_key, component): the smallest key connected to each vertex, by min-label propagation.
 
     Each round, every vertex whose label dropped last round offers it to its
@@ -72,7 +74,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
     )
     labels = _cut(labels)
     changed = labels.filter(F.col("component") != F.col("ref_key"))
-    for _ in range(max_iterations):
+    while True:
         offers = (
             changed.join(undirected, changed["ref_key"] == undirected["src"], "inner")
             .select(F.col("dst").alias("ref_key"), F.col("component").alias("_offer"))
@@ -91,12 +93,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
             )
         )
         changed = improved
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels
 
 
-def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """(ancestor_key, descendant_key, min_distance) for every pair joined by a directed walk.
 
     Breadth-first and semi-naive: round d extends only the pairs first reached in
@@ -108,7 +108,7 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFram
     step = _cut(edges.select("src", "dst").distinct())
     frontier = _cut(step.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.lit(1).alias("d")))
     reached = frontier
-    for i in range(2, max_iterations + 2):
+    for i in count(2):
         candidates = (
             frontier.join(step, frontier["c"] == step["src"], "inner")
             .select("a", F.col("dst").alias("c"))
@@ -119,18 +119,16 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 1000) -> DataFram
             break
         reached = reached.unionByName(new)
         frontier = new
-    else:
-        raise RuntimeError("transitive closure did not converge")
     return reached.select(
         F.col("a").alias("ancestor_key"), F.col("c").alias("descendant_key"), F.col("d").cast("int").alias("min_distance")
     )
 
 
-def cyclic_core(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def cyclic_core(edges: DataFrame) -> DataFrame:
     """Edges that can lie on a cycle: repeatedly drop edges leaving a sink or entering a source."""
     core = _cut(edges.select("src", "dst").distinct())
     size = core.count()
-    for _ in range(max_iterations):
+    while True:
         has_out = core.select(F.col("src").alias("dst")).distinct()
         has_in = core.select(F.col("dst").alias("src")).distinct()
         trimmed = _cut(core.join(has_out, "dst", "left_semi").join(has_in, "src", "left_semi").select("src", "dst"))
@@ -138,7 +136,6 @@ def cyclic_core(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
         if trimmed_size == size:
             return trimmed
         core, size = trimmed, trimmed_size
-    raise RuntimeError("cycle trimming did not converge")
 
 
 def shortest_cycles(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ on the number of targets or on tree depth:
 3. A left join to the lookup marks each ancestor found / invalid / missing.
    The lookup grows with the data, so no broadcast is forced: AQE broadcasts it
    at run time when it is small.  Root ids are on every path, so they are the
-   hot keys: keys seen on many rows are salted over several tasks.
+   hot keys: adaptive execution splits the join partitions that they fill.
 4. Per parent path the nearest deciding ancestor wins (grouped ``min`` over one
    long led by the distance, hash-aggregated partially before the shuffle).
 5. The result is joined back to the targets and the default filled in.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from bomflow.functions.codes import is_valid_code, normalize_code
 from bomflow.functions.paths import parent_path, root_key, segment_key, segments, strip_trailing_sep, depth
-from bomflow.operators.relational import first_by_order, skew_safe_lookup_join
+from bomflow.operators.relational import first_by_order
 from bomflow.schemas import (
     CODE,
     DISCIPLINE,
@@ -50,8 +50,6 @@ FOUND, MISSING, NONE = "found", "missing", "none"
 # Both are never null, so joins on them infer no null filter that Spark would push below the
 # node dedupe (which would give that branch an exchange of its own instead of a reused one).
 PARENT_KEY = ["_has_parent", "_parent"]
-# A join key with at least this many rows on the large side is spread over several tasks.
-HOT_ROWS = 1_000_000
 
 
 def extract_nodes(extract: DataFrame) -> DataFrame:
@@ -168,7 +166,6 @@ def resolve_parent_paths(
     on_missing: str = "stop",
     sep: str = PATH_SEP,
     width: int = KEY_WIDTH,
-    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Decide the inherited code of each distinct parent key (``PARENT_KEY`` columns of ``parents``).
 
@@ -179,8 +176,8 @@ def resolve_parent_paths(
         raise ValueError("on_missing must be 'stop' or 'skip'")
     ancestors = _parent_ancestors(parents, sep, width)
     codes = lookup.select(F.col(REF_ID).alias("ref_key"), F.col(CODE).alias("_code"), F.lit(True).alias("_matched"))
-    # Root ids sit on every path: hot keys are salted across tasks.
-    marked = skew_safe_lookup_join(ancestors, codes, ["ref_key"], "left", salt_by=PARENT_KEY, min_rows=hot_rows)
+    # Root ids sit on every path; adaptive execution splits the partitions that they fill.
+    marked = ancestors.join(codes, "ref_key", "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     valid = matched & is_valid_code(F.col("_code"))
     deciding = valid | (~matched) if on_missing == "stop" else valid
@@ -212,7 +209,6 @@ def inherit_from_ancestor(
     lookup: DataFrame | None = None,
     sep: str = PATH_SEP,
     width: int = KEY_WIDTH,
-    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Each target with ``value``, ``distance`` and ``status`` from its nearest deciding ancestor.
 
@@ -226,10 +222,8 @@ def inherit_from_ancestor(
     parent = parent_path(F.col(PATH), sep)
     with_parent = targets.withColumn("_has_parent", parent.isNotNull()).withColumn("_parent", F.coalesce(parent, F.lit("")))
     parents = with_parent.select(*PARENT_KEY).distinct()
-    resolved = resolve_parent_paths(parents, lookup, on_missing, sep, width, hot_rows)
-    # A parent with a very large number of child targets is a hot key here: salted by the child path.
-    out = skew_safe_lookup_join(with_parent, resolved, PARENT_KEY, "left", salt_by=[PATH], min_rows=hot_rows)
-    out = out.drop(*PARENT_KEY)
+    resolved = resolve_parent_paths(parents, lookup, on_missing, sep, width)
+    out = with_parent.join(resolved, PARENT_KEY, "left").drop(*PARENT_KEY)
     return (
         out.withColumn("value", F.coalesce(F.col("value"), F.lit(default)))
         .withColumn("status", F.coalesce(F.col("status"), F.lit(NONE)))

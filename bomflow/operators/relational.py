@@ -1,60 +1,18 @@
-"""Generic relational operators: projection, filters, deduplication, grouping, ordering.
-
-The one-line operators are kept thin on purpose: they only give the jobs a
-named, documented step, and Catalyst merges them into neighbouring operators.
-"""
+"""Generic relational operators: renaming, deduplication, null-safe joins and row numbers."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep and order columns."""
-    return df.select(*names)
-
-
-def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Drop helper columns; an absent name is ignored."""
-    return df.drop(*names)
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns by exact name, in one projection, whatever the case-sensitivity setting."""
     return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
 
 
-def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name columns by ordinal."""
-    return df.toDF(*names)
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows whose ``col`` is null; '' stays."""
-    return df.filter(F.col(col).isNotNull())
-
-
-def filter_in(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
-    """Keep rows whose ``col`` is exactly one of ``values`` (no case folding, no trimming)."""
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def filter_not_in(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
-    """Drop rows whose ``col`` is one of ``values``; a null ``col`` is dropped too."""
-    return df.filter(~F.col(col).isin(list(values)))
-
-
-def filter_sentinels(df: DataFrame, sentinels: Mapping[str, str]) -> DataFrame:
-    """Drop rows where any column equals its sentinel value; a null in such a column is dropped too."""
-    cond = F.lit(True)
-    for col, value in sentinels.items():
-        cond = cond & (F.col(col) != F.lit(value))
-    return df.filter(cond)
-
-
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the least by ``order`` (ascending, nulls first, strings by code point).
 
@@ -69,31 +27,6 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.withColumn("_rank", F.row_number().over(ranking)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def latest_per_group(df: DataFrame, keys: Sequence[str], ts: str, alias: str | None = None) -> DataFrame:
-    """Greatest ``ts`` per group; nulls are ignored, an all-null group gives null, a null key is a group."""
-    return df.groupBy(*keys).agg(F.max(ts).alias(alias or ts))
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct values of ``columns``; null equals null."""
-    return df.select(*columns).distinct()
-
-
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "n_rows") -> DataFrame:
-    """Row count per group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def join_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on one or more key columns; Spark and AQE choose the strategy."""
-    return left.join(right, key if isinstance(key, str) else list(key), how)
-
-
-def null_safe_equal(left: Column, right: Column) -> Column:
-    """Null-safe equality (null equals null)."""
-    return left.eqNullSafe(right)
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null equals null; the result keeps the left key columns once.
 
@@ -124,7 +57,6 @@ def add_row_index(df: DataFrame, order_by: Sequence[str], name: str = "row_index
     a total order (unique) for the index to be reproducible.
     """
     from bomflow.session import checkpoint_dir
-    from pyspark.sql import Window
 
     checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order_by).checkpoint(eager=True)
@@ -145,48 +77,3 @@ def join_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str
     li = add_row_index(left, left_order, name)
     ri = add_row_index(right, right_order, name)
     return li.join(ri, name, "inner")
-
-
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
-    """One whole row per key: the least by ``order_by`` (all other columns when None), deterministic."""
-    order = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
-    return first_by_order(df, keys, order)
-
-
-def skew_safe_lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    salt_by: Sequence[str] | None = None,
-    min_rows: int = 1_000_000,
-    max_hot_keys: int = 1000,
-    salts: int = 32,
-    sample_fraction: float = 0.01,
-) -> DataFrame:
-    """Join ``left`` to ``right`` (at most one row per key) without piling a hot key into one task.
-
-    The keys of ``left`` with at least ``min_rows`` rows -- estimated on a
-    ``sample_fraction`` sample, at most ``max_hot_keys`` of them, so the list has
-    a proven bound and is broadcast -- are spread over ``salts`` sub-keys: each left row of a
-    hot key gets a salt from a hash of ``salt_by`` (deterministic, so a recomputed
-    task gives the same rows), and the matching right row is replicated once per
-    salt.  Other keys keep salt 0 and join as usual.  This holds whether or not
-    AQE's own skew handling triggers.
-    """
-    keys = list(keys)
-    # Hot keys are found on a sample of the left rows: it only steers partitioning, never the result.
-    sampled = left.sample(fraction=sample_fraction, seed=17) if sample_fraction < 1.0 else left
-    threshold = max(1, int(min_rows * sample_fraction))
-    counts = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= threshold)
-    hot = counts.orderBy(F.col("_n").desc()).limit(max_hot_keys).select(*keys, F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
-    spread = [F.col(c) for c in (salt_by or [c for c in left.columns if c not in keys])]
-    salted_left = left.join(hot, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    ).drop("_hot")
-    salted_right = right.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
-    return salted_left.join(salted_right, keys + ["_salt"], how).drop("_salt")

@@ -9,15 +9,20 @@ from bomflow.schemas import INHERITED_CONFIG, LOCAL_CONFIG, PATH, REF_ID
 
 # A banner in any case or spacing starts a new expression group.
 _BANNER_ANY_CASE = r"(?i)===\s*configuration\s*==="
-# One term: an optional connective, then key, comparison operator and value.
-_TERM = r"(?i)(AND|OR|NOT)?\s*\(*\s*([A-Za-z0-9_]+)\s*(<=|>=|!=|<>|=|<|>)\s*([A-Za-z0-9_.+\-]+)"
+# One term: an optional connective, then key, comparison operator and value. A value may be quoted,
+# or a list in parentheses after IN.
+_TERM = (
+    r"(?i)(?:\b((?:AND|OR)(?:\s+NOT)?|NOT)\b)?[\s(]*([\p{L}\p{N}_]+)\s*"
+    r"(<=|>=|!=|<>|=|<|>|\bIN\b)\s*('[^']*'|\"[^\"]*\"|\([^()]*\)|[\p{L}\p{N}_.+\-]+)"
+)
 
 
 def config_expression_terms(nodes: DataFrame) -> DataFrame:
     """(key, value, operator) terms of both configuration texts of every node.
 
     Each banner opens an expression group; within a group, terms are numbered
-    from 1 and carry the connective that precedes them (null for the first).
+    from 1 and carry the connective that precedes them (null for the first; 'AND NOT' is one).
+    Text that is no term comes as one more row per group, in ``value``, with a null key.
     Each row is parsed on its own, so the job needs no shuffle.
     Parsing is done with built-in regular expressions, row by row on executors.
     """
@@ -37,7 +42,12 @@ def config_expression_terms(nodes: DataFrame) -> DataFrame:
             F.regexp_extract_all("expr", pattern, 3).alias("operator"),
             F.regexp_extract_all("expr", pattern, 4).alias("value"),
         ).alias("t"),
+        F.trim(F.regexp_replace(F.regexp_replace("expr", pattern, F.lit(" ")), r"[\s()]+", " ")).alias("rest"),
     )
+    other = F.struct(
+        F.lit("").alias("connective"), F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("operator"), F.col("rest").alias("value")
+    )
+    terms = terms.withColumn("t", F.when(F.col("rest") != "", F.concat("t", F.array(other))).otherwise(F.col("t")))
     exploded = terms.select(PATH, "source", "g", F.posexplode("t").alias("i", "term"))
     # expression_index is the piece's position after splitting on banners: 0 is text before any banner.
     return exploded.select(
@@ -48,7 +58,7 @@ def config_expression_terms(nodes: DataFrame) -> DataFrame:
         F.col("term.key").alias("key"),
         F.col("term.value").alias("value"),
         F.col("term.operator").alias("operator"),
-        F.when(F.col("term.connective") != "", F.upper("term.connective")).alias("connective"),
+        F.when(F.col("term.connective") != "", F.regexp_replace(F.upper("term.connective"), r"\s+", " ")).alias("connective"),
     )
 
 
@@ -58,8 +68,8 @@ _BASE = "AAAAAACEEEEIIIINOOOOOUUUUYaaaaaaceeeeiiiinooooouuuuyyOoAa"
 
 
 def designation_key(c: Column) -> Column:
-    """Normalised designation: accents removed (composed or combining), upper case, words sorted."""
-    no_marks = F.regexp_replace(c, r"\p{M}+", "")
+    """Normalised designation ('' for null): accents removed (composed or combining), upper case, words sorted."""
+    no_marks = F.regexp_replace(F.coalesce(c, F.lit("")), r"\p{M}+", "")
     plain = F.upper(F.translate(no_marks, _ACCENTED, _BASE))
     words = F.filter(F.split(F.regexp_replace(plain, r"[^A-Z0-9]+", " "), " "), lambda w: w != "")
     return F.array_join(F.array_sort(F.array_distinct(words)), " ")

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join even where that costs another shuffle behind it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -78,17 +80,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    if not fs.exists(hpath):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file at ``path`` (overwriting it)."""
     jvm = spark.sparkContext._jvm

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomflow.functions.times import history_time, run_timestamp, run_timestamp_str
-from bomflow.session import path_exists, write_marker
+from bomflow.session import path_exists
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
@@ -25,18 +25,12 @@ def write_single_file(df: DataFrame, path: str) -> None:
     write_snapshot(df.repartition(1), path)
 
 
-def _marker(path: str, run_ts: dt.datetime | str) -> str:
+def _staging(path: str, run_ts: dt.datetime | str) -> str:
     return f"{path.rstrip('/')}_batches/{run_timestamp_str(run_ts).replace(' ', 'T').replace(':', '')}"
 
 
 def history_has_run(spark: SparkSession, path: str, run_ts: dt.datetime | str) -> bool:
-    """Whether the history at ``path`` already holds a batch stamped ``run_ts`` (read as a timestamp).
-
-    A marker written after each completed append answers cheaply; without one
-    (an append stopped before its marker) the data itself is checked.
-    """
-    if path_exists(spark, _marker(path, run_ts)):
-        return True
+    """Whether the history at ``path`` holds rows stamped ``run_ts`` (read as a timestamp)."""
     if not path_exists(spark, path):
         return False
     history = spark.read.orc(path).select("processingDate")
@@ -46,13 +40,34 @@ def history_has_run(spark: SparkSession, path: str, run_ts: dt.datetime | str) -
 def append_history_once(spark: SparkSession, batch: DataFrame, path: str, run_ts: dt.datetime | str) -> bool:
     """Append ``batch`` to the ORC history unless ``run_ts`` is already there; existing files are untouched.
 
-    Returns True when the batch was appended.
+    The batch is first written whole to a folder beside the history, and its files are then moved
+    over one by one. A call after a stop writes the folder again if it was not complete, or else
+    moves the files that are left. Returns True when it moved any.
     """
-    if history_has_run(spark, path, run_ts):
-        return False
-    batch.write.mode("append").orc(path)
-    write_marker(spark, _marker(path, run_ts), run_timestamp_str(run_ts))
-    return True
+    staging = _staging(path, run_ts)
+    if not (path_exists(spark, f"{staging}/_SUCCESS") and _data_files(spark, staging)):
+        if history_has_run(spark, path, run_ts):
+            return False
+        batch.write.mode("overwrite").orc(staging)
+    return _move_files(spark, staging, path) > 0
+
+
+def _data_files(spark: SparkSession, folder: str) -> list:
+    """Hadoop paths of the part files directly under ``folder``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath() for f in fs.listStatus(hadoop) if f.getPath().getName().startswith("part-")]
+
+
+def _move_files(spark: SparkSession, source: str, target: str) -> int:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop(target))
+    files = _data_files(spark, source)
+    for file in files:
+        if not fs.rename(file, hadoop(target, file.getName())):
+            raise OSError(f"could not move {file.toString()} to {target}")
+    return len(files)
 
 
 def read_orc(spark: SparkSession, path: str) -> DataFrame:

@@ -43,22 +43,9 @@ def index_append(df: DataFrame, target: str, fmt: str = BULK, options: dict[str,
 
 
 def read_bulk(spark: SparkSession, target: str) -> DataFrame:
-    """(action, document) pairs of a bulk NDJSON index folder, in file order.
-
-    Files are read whole (each is one writer task's output) and split into
-    lines; line 2k is an action and line 2k+1 its document.
-    """
-    files = spark.read.text(target, wholetext=True)
-    tagged = files.select(F.split(F.regexp_replace("value", "\n\\z", ""), "\n").alias("_l")).filter(F.size("_l") >= 2)
-    pairs = tagged.select(
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), (F.size("_l") / 2 - 1).cast("int")),
-                lambda k: F.struct(F.element_at("_l", k * 2 + 1).alias("action"), F.element_at("_l", k * 2 + 2).alias("document")),
-            )
-        ).alias("p")
-    )
-    return pairs.select("p.action", "p.document")
+    """(action, document) pairs of a bulk NDJSON index folder; every line but the actions is a document."""
+    lines = spark.read.text(target).filter(F.col("value") != ACTION)
+    return lines.select(F.lit(ACTION).alias("action"), F.col("value").alias("document"))
 
 
 def read_documents(spark: SparkSession, target: str, schema: str) -> DataFrame:

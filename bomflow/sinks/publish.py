@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bomflow.schemas import PARTS_SCHEMA, PERIMETER_SCHEMA
-from bomflow.session import list_names, write_marker
+from bomflow.session import write_marker
 from bomflow.sinks.catalog import register_table
 from bomflow.sinks.files import append_history_once, write_single_file, write_snapshot
 from bomflow.sinks.index import BULK, index_replace
@@ -57,13 +57,6 @@ def _run_key(run_ts: dt.datetime | str) -> str:
     return run_timestamp_str(run_ts).replace(" ", "T").replace(":", "")
 
 
-def completed_sinks(spark: SparkSession, targets: PartsTargets, run_ts: dt.datetime | str) -> list[str]:
-    """Sinks a previous attempt of this run already finished, from its progress markers."""
-    if not targets.progress:
-        return []
-    return list_names(spark, f"{targets.progress.rstrip('/')}/{_run_key(run_ts)}")
-
-
 def publish_parts(
     spark: SparkSession,
     parts: DataFrame,

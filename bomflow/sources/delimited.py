@@ -27,7 +27,8 @@ def _field_pattern(sep: str) -> str:
     s = "\\" + sep if not sep.isalnum() else sep
     # A field starts at the line start or after a separator and ends before a separator or the end.
     # It is either quoted (doubled quotes inside; an unterminated quote runs to the end) or plain.
-    return f'(?<=^|{s})("(?:[^"]|"")*(?:"|$)|[^{s}]*)(?={s}|$)'
+    # The repeats are possessive: they never backtrack, so a long field takes no stack.
+    return f'(?<=^|{s})("(?:[^"]++|"")*+(?:"|$)|[^{s}]*+)(?={s}|$)'
 
 
 def split_fields(line: Column, sep: str = ";") -> Column:
@@ -46,19 +47,18 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "\\A" + _BOM, ""), "\r\\z", "")
 
 
-def _classified(lines: DataFrame, sep: str) -> DataFrame:
+def _classified(lines: DataFrame, sep: str, headers: DataFrame | None = None) -> DataFrame:
     """Each line with its cleaned text, raw fields, its file's header fields and a kind.
 
     kind is 'header' (line 1), 'skipped' (empty or a repeated header), 'row' or 'bad'.
+    ``headers`` holds each file's (file_name, header) where the lines have no numbers.
     The header of each file is joined on file_name: one row per file, so the join
     never multiplies lines and AQE may broadcast it when the file count is small.
     """
     cleaned = lines.select("file_name", "line_no", "line", clean_line(F.col("line")).alias("clean"))
-    headers = cleaned.filter(F.col("line_no") == 1).select(
-        "file_name",
-        F.col("clean").alias("header"),
-        F.transform(split_fields(F.col("clean"), sep), unquote).alias("header_fields"),
-    )
+    if headers is None:
+        headers = cleaned.filter(F.col("line_no") == 1).select("file_name", F.col("clean").alias("header"))
+    headers = headers.withColumn("header_fields", F.transform(split_fields(F.col("header"), sep), unquote))
     joined = cleaned.join(headers, "file_name", "left")
     fields = split_fields(F.col("clean"), sep)
     kind = (
@@ -74,13 +74,13 @@ def _classified(lines: DataFrame, sep: str) -> DataFrame:
     )
 
 
-def parse_extract_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
+def parse_extract_lines(lines: DataFrame, sep: str = ";", headers: DataFrame | None = None) -> DataFrame:
     """Parse ``(file_name, line_no, line)`` into file_name, line_no and the 24 extract columns.
 
     Columns are matched by header name, so every file may order them differently.
     Only lines whose field count matches their header produce rows.
     """
-    rows = _classified(lines, sep).filter(F.col("kind") == "row")
+    rows = _classified(lines, sep, headers).filter(F.col("kind") == "row")
 
     def value(name: str) -> Column:
         pos = F.array_position(F.col("header_fields"), F.lit(name))
@@ -102,15 +102,20 @@ def quarantined_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     )
 
 
+def decoded_path(path: Column) -> Column:
+    """A file's path as it was named; Spark reports blanks and other signs URL-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Read delimited files under ``path`` as ``(file_name, line_no, line)``.
 
-    Each file is read whole and split on newlines, so line numbers are exact; a
-    file is the unit of work, as a delimited file cannot be split safely anyway.
+    Each file is read whole and split on newlines, so that line numbers are exact: for files
+    that fit into memory. ``scan_csv`` needs no line numbers and reads files of any size.
     """
     raw = spark.read.text(path, wholetext=True)
     per_file = raw.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.element_at(F.split(decoded_path(F.input_file_name()), "/"), -1).alias("file_name"),
         F.split(F.col("value"), "\n", -1).alias("lines"),
     )
     exploded = per_file.select("file_name", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line"))
@@ -121,6 +126,13 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read delimited extract files into the 24 extract columns, all strings, parsed by each file's header."""
-    parsed = parse_extract_lines(lines_from_files(spark, path), sep)
-    return parsed.select(*EXTRACT_COLUMNS)
+    """Read delimited extract files into the 24 extract columns, all strings, parsed by each file's header.
+
+    The files are read in splits; only each file's first line is looked up for its other lines.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"), place.alias("place")
+    )
+    headers = lines.groupBy("file_name").agg(clean_line(F.min_by("line", "place")).alias("header"))
+    return parse_extract_lines(lines.drop("place"), sep, headers).select(*EXTRACT_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bomflow.session import path_exists
-from bomflow.sources.delimited import parse_extract_lines, quarantined_lines
+from bomflow.sources.delimited import decoded_path, parse_extract_lines, quarantined_lines
 from bomflow.streaming.common import run_available
 
 INGESTED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("batch_id", T.LongType())])
@@ -52,8 +52,12 @@ def ingest_files(
         .option("maxFilesPerTrigger", str(max_files_per_trigger)).load(landing)
     )
     if name_col is None:
-        files = files.withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1))
+        # Files are told apart by their whole path; the tables get the base name.
+        files = files.withColumn("file_name", decoded_path(F.input_file_name()))
         name_col = "file_name"
+        base = F.element_at(F.split("file_name", "/"), -1)
+    else:
+        base = F.col("file_name")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Each batch writes its own folders with overwrite, so a replayed batch replaces its earlier output.
@@ -63,8 +67,8 @@ def ingest_files(
             lines = lines.join(done.filter(F.col("batch_id") != batch_id).select("file_name"), "file_name", "left_anti")
         lines = lines.persist()
         try:
-            parse_extract_lines(lines, sep).write.mode("overwrite").parquet(f"{parsed_path}/batch_id={batch_id}")
-            quarantined_lines(lines, sep).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            parse_extract_lines(lines, sep).withColumn("file_name", base).write.mode("overwrite").parquet(f"{parsed_path}/batch_id={batch_id}")
+            quarantined_lines(lines, sep).withColumn("file_name", base).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
             lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
                 "overwrite"
             ).parquet(f"{ingested_path}/_b={batch_id}")

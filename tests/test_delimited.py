@@ -8,7 +8,7 @@ import io
 from pyspark.sql import functions as F
 
 from bomflow.schemas import EXTRACT_COLUMNS
-from bomflow.sources.delimited import lines_from_files, parse_extract_lines, quarantined_lines
+from bomflow.sources.delimited import lines_from_files, parse_extract_lines, quarantined_lines, scan_csv
 
 
 def brute_force(lines):
@@ -82,3 +82,18 @@ def test_files_on_disk_round_trip(spark, scratch):
     assert sorted((r["file_name"], r["line_no"]) for r in lines.collect()) == [("one.csv", 1), ("one.csv", 2), ("one.csv", 3)]
     parsed = parse_extract_lines(lines).select("physical_instance_path", F.col("timestamp_extraction")).collect()
     assert [(r[0], r[1]) for r in parsed] == [("p/q", "c23")]
+
+
+def test_scan_reads_long_fields_and_odd_names(spark, scratch):
+    # Made-up files: the columns in two orders, blanks in a name, and a very long quoted field.
+    long = 'a;""b""' * 20_000
+    for name, columns in (("a b+c.csv", EXTRACT_COLUMNS), ("two.csv", EXTRACT_COLUMNS[::-1])):
+        values = {c: f"{name}-{c}" for c in EXTRACT_COLUMNS} | {"refinst_e_localconfig": f'"{long}"'}
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(";".join(columns) + "\n" + ";".join(values[c] for c in columns) + "\ncut;short\n")
+    rows = {r["physical_instance_path"].split("-")[0]: r for r in scan_csv(spark, scratch).collect()}
+    assert rows.keys() == {"a b+c.csv", "two.csv"}
+    for name, row in rows.items():
+        assert row["refinst_e_localconfig"] == long.replace('""', '"')
+        assert row["ref_id"] == f"{name}-ref_id" and row["timestamp_extraction"] == f"{name}-timestamp_extraction"
+    assert {r.file_name for r in lines_from_files(spark, scratch).select("file_name").distinct().collect()} == rows.keys()

@@ -65,3 +65,10 @@ def test_path_helpers(spark):
     assert one_col(spark, values, parent_path) == ["A/B", "A", None, None, "", "A/", "A"]
     assert one_col(spark, values, root_key) == ["A", "A", "A", "", "", "A", "A"]
     assert one_col(spark, values, depth) == [3, 2, 1, 1, 2, 3, 2]
+
+
+def test_times_past_their_limits_are_impossible(spark):
+    df = spark.createDataFrame([("010124_101060",), ("311299_235960",), ("010124_106010",), ("010124_241010",), ("010124_235959",)], "t string")
+    rows = df.select(extraction_time("t"), malformed_time_reason("t")).collect()
+    assert [r[0] is None for r in rows] == [True, True, True, True, False]
+    assert [r[1] for r in rows] == ["impossible"] * 4 + [None]

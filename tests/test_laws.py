@@ -80,7 +80,7 @@ def test_predicted_codes_beat_zone_majority(spark, sf0001):
     truth = held.collect()
     acc = sum(preds[r[0]][0] == r[2] for r in truth) / len(truth)
     base = sum(zone_major.get(r[1]) == r[2] for r in truth) / len(truth)
-    assert acc >= base - 0.02
+    assert acc >= base
     assert all(0.0 <= conf <= 1.0 for _, conf in preds.values())
     seen = {r[0] for r in train.select("ref_e_gfe").distinct().collect()}
     assert {code for code, _ in preds.values()} <= seen

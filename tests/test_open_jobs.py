@@ -89,3 +89,24 @@ def test_volume_anomalies_match_python(spark):
         assert r["is_anomaly"] == (abs(z) > 3.5)
     assert [k for k, r in out.items() if r["is_anomaly"]] == [("F", 4)]
     assert not out[("G", 1)]["is_anomaly"]
+
+
+def test_config_terms_by_hand(spark):
+    # Made-up expressions with the answers worked out by hand.
+    text = "=== CONFIGURATION === ORIGIN=FR AND NOT É='x y' or K IN (A,B) ??"
+    df = spark.createDataFrame([("p", text, None)], "physical_instance_path string, refinst_e_inheritedconfig string, refinst_e_localconfig string")
+    rows = text_analysis.config_expression_terms(df).orderBy("term_index").collect()
+    assert [(r.connective, r.key, r.operator, r.value) for r in rows] == [
+        (None, "ORIGIN", "=", "FR"),
+        ("AND NOT", "É", "=", "'x y'"),
+        ("OR", "K", "IN", "(A,B)"),
+        (None, None, None, "??"),
+    ]
+
+
+def test_clusters_with_a_missing_language(spark):
+    # Made-up parts: two ids share a French name and have no English one.
+    rows = [("A1", None, "vis longue"), ("B2", None, "Vis  Longue"), ("C3", "nut", None), ("D4", None, None)]
+    df = spark.createDataFrame(rows, "ref_id string, ref_e_description_uk string, ref_e_name string")
+    found = text_analysis.designation_clusters(df).collect()
+    assert sorted((r.cluster_id, r.ref_id, r.en_key, r.fr_key, r.n_ids) for r in found) == [("A1", "A1", "", "LONGUE VIS", 2), ("A1", "B2", "", "LONGUE VIS", 2)]

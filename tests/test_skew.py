@@ -1,26 +1,37 @@
-"""Salted joins give the same rows as plain joins, with hot keys forced on."""
+"""A root id on almost every path fills one join partition; adaptive execution splits it."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from bomflow import jobs, testing
-from bomflow.operators.hierarchy import boundary_parts, inherit_from_ancestor
-from bomflow.operators.relational import skew_safe_lookup_join
+SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
-def test_salted_lookup_join_keeps_rows(spark):
-    left = spark.range(0, 3000).select((F.col("id") % 3).cast("string").alias("k"), F.col("id").alias("v"))
-    left = left.unionByName(spark.createDataFrame([(None, 1), ("zz", 2)], "k string, v long"))
-    right = spark.createDataFrame([("0", "a"), ("1", "b"), ("zz", "c")], "k string, w string")
-    plain = left.join(right, "k", "left")
-    salted = skew_safe_lookup_join(left, right, ["k"], "left", min_rows=10, salts=7, sample_fraction=1.0)
-    assert testing.diff(salted.select(*plain.columns), plain.columns, plain.collect()) is None
+def test_hot_root_is_split(spark):
+    from bomflow.operators.hierarchy import resolve_parent_paths
 
-
-def test_inheritance_with_every_key_hot(spark, sf0001):
-    nodes = jobs.nodes_of(spark, sf0001)
-    targets = boundary_parts(nodes)
-    plain = inherit_from_ancestor(targets, nodes)
-    salted = inherit_from_ancestor(targets, nodes, hot_rows=1)
-    assert testing.diff(salted, plain.columns, plain.collect()) is None
+    paths = spark.range(0, 40_000, numPartitions=8).select(
+        F.lit(True).alias("_has_parent"),
+        F.concat(F.lit("AA00000001.1/BB"), F.lpad(F.col("id").cast("string"), 8, "0"), F.lit(".1")).alias("_parent"),
+    )
+    lookup = spark.createDataFrame([("AA00000001", "7B")], "ref_id string, ref_e_gfe string")
+    before = {k: spark.conf.get(k, None) for k in SETTINGS}
+    try:
+        for k, v in SETTINGS.items():
+            spark.conf.set(k, v)
+        resolved = resolve_parent_paths(paths, lookup, on_missing="skip")
+        rows = resolved.collect()
+        plan = resolved._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(rows) == 40_000
+    assert {(r.value, r.distance, r.status) for r in rows} == {("7B", 2, "found")}
+    assert "skew=true" in plan
