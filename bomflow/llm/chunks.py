@@ -44,8 +44,8 @@ def split_chunks(texts: pa.StringArray) -> pa.ListArray:
 class ChunkEncoder:
     """Token ids of texts. ``encode_many`` gives the ids of each chunk of a list, as uint32 bytes."""
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]]):
-        self._encode_many = encode_many
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
+        self._encode_many, self._remembered = encode_many, remembered
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 
@@ -54,9 +54,9 @@ class ChunkEncoder:
         unknown = [i for i, ids in enumerate(found) if ids is None]
         for i, ids in zip(unknown, self._encode_many([chunks[i] for i in unknown]), strict=True):
             found[i] = ids
-        if len(self._young) > REMEMBERED:
+        if len(self._young) > self._remembered:
             self._young, self._old = {}, self._young
-        room = REMEMBERED * 2 - len(self._young)
+        room = self._remembered * 2 - len(self._young)
         self._young.update(zip(chunks[:room], found[:room], strict=True))
         return found
 
@@ -145,7 +145,7 @@ def library_encoder(path: str) -> ChunkEncoder:
                 out[i] = np.array(e.ids, "<u4").tobytes()
         return out
 
-    return ChunkEncoder(encode_many)
+    return ChunkEncoder(encode_many, 2 * REMEMBERED)
 
 
 def each_ids(encoder: ChunkEncoder, texts: pa.Array) -> Iterator[np.ndarray]:
