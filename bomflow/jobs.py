@@ -263,6 +263,11 @@ def subtree_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.subtree_sizes(nodes_of(spark, folder))
 
 
+def family_part_commonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Part ids that each pair of vehicle families shares."""
+    return reports.family_part_commonality(extract_table(spark, folder))
+
+
 def where_used(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences and distinct top-level products of each part id."""
     return hierarchy.where_used(nodes_of(spark, folder))

@@ -13,7 +13,7 @@ from bomflow.operators.hierarchy import (
     is_target,
     node_depths,
 )
-from bomflow.schemas import PATH, REF_ID, ZONE
+from bomflow.schemas import PATH, PLACEHOLDER_REF_ID, REF_ID, ZONE
 
 
 def gfe_class_distribution(parts: DataFrame) -> DataFrame:
@@ -96,3 +96,23 @@ def missing_ancestor_report(targets: DataFrame, nodes: DataFrame, inherited: Dat
     return affected.join(decided_at, "ref_key", "left").select(
         "ref_key", "n_targets", F.coalesce("n_decided", F.lit(0)).cast("long").alias("n_decided")
     )
+
+
+def family_part_commonality(extract: DataFrame) -> DataFrame:
+    """How many part ids each pair of vehicle families shares; pairs that share none are listed too.
+
+    The pairs are built from each part's own families and from the list of all families, whose
+    number does not grow with the extract. Nameless families and placeholder ids do not count.
+    """
+    used = extract.select(F.col("family_name").alias("family"), REF_ID).filter(
+        (F.col("family") != "") & F.col(REF_ID).isNotNull() & (F.col(REF_ID) != PLACEHOLDER_REF_ID)
+    ).distinct()
+    sizes = used.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
+    listed = sizes.agg(F.sort_array(F.collect_list(F.struct("family", "n"))).alias("f"))
+    later = listed.select("f", F.posexplode("f").alias("i", "a")).select("a", F.explode(F.slice("f", F.col("i") + 2, F.size("f"))).alias("b"))
+    every = later.select(F.col("a.family").alias("family_a"), F.col("b.family").alias("family_b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
+    own = used.groupBy(REF_ID).agg(F.sort_array(F.collect_list("family")).alias("f")).filter(F.size("f") > 1)
+    shared = own.select("f", F.posexplode("f").alias("i", "family_a")).select(
+        "family_a", F.explode(F.slice("f", F.col("i") + 2, F.size("f"))).alias("family_b")
+    ).groupBy("family_a", "family_b").agg(F.count(F.lit(1)).alias("n_common"))
+    return every.join(shared, ["family_a", "family_b"], "left").fillna(0, ["n_common"])

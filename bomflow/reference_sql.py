@@ -389,6 +389,12 @@ WHERE NOT EXISTS (SELECT 1 FROM parts_history WHERE TRY_CAST("processingDate" AS
     q["parts_publish_restart"] = f"""{parts_with}
 SELECT sink, (SELECT count(*) FROM parts) AS n_rows
 FROM (VALUES ('snapshot'), ('history_batch'), ('index'), ('parts_table'), ('history_table')) AS v(sink)"""
+    q["family_part_commonality"] = """WITH used AS (SELECT DISTINCT family_name AS f, ref_id AS r FROM bom_extract
+  WHERE family_name <> '' AND ref_id <> 'x'),
+sizes AS (SELECT f, count(*) AS n FROM used GROUP BY f)
+SELECT a.f AS family_a, b.f AS family_b, a.n AS n_a, b.n AS n_b,
+  (SELECT count(*) FROM used x JOIN used y ON x.r = y.r WHERE x.f = a.f AND y.f = b.f) AS n_common
+FROM sizes a JOIN sizes b ON a.f < b.f"""
     q["extract_stream_distinct"] = f"SELECT DISTINCT {_EXTRACT} FROM bom_extract"
     q["extraction_counts_windowed"] = f"""WITH {PARSED}
 SELECT date_trunc('day', ts) AS window_start, date_trunc('day', ts) + INTERVAL 1 DAY AS window_end,
