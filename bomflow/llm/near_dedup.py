@@ -8,7 +8,8 @@ table of paths, in which every node is a run of neighbouring rows, so a node of
 over as many tasks as it needs. Candidate links are confirmed on the full shingle sets.
 
 Documents with the same shingle set take part once. A node that no branching divides holds near
-copies of each other: its members are linked to a few leaders rather than in pairs.
+copies of each other: its members are linked to leaders, and the leaders to each other's members,
+rather than in pairs.
 """
 
 from __future__ import annotations
@@ -122,13 +123,57 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int, trees: int)
     return rows.mapInArrow(sign, "id bigint, n bigint, digest binary, paths binary, sketch binary")
 
 
-def _similar(sketch: np.ndarray, n: np.ndarray, one: int, others: np.ndarray, threshold: float) -> np.ndarray:
-    """Estimated similarity of a row to others; 0 where the set sizes alone rule a link out."""
-    equal = (sketch[others] == sketch[one]).mean(1)
+def _similar(sketch: np.ndarray, n: np.ndarray, one: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
+    """Estimated similarities of rows (broadcast against each other); 0 where the set sizes alone rule a link out."""
+    equal = np.count_nonzero(sketch[others] == sketch[one], axis=-1) / sketch.shape[1]
     sizes = np.minimum(n[others], n[one]) >= threshold * np.maximum(n[others], n[one])
     return np.where(sizes, (equal - 1 / 256) / (1 - 1 / 256), 0)
 
 
+def exhaustive_links(near: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Candidate links of a small node, from the similarities of all its pairs.
+
+    The surest links come first. Once they hold a group together, its other pairs are left out:
+    they would not change which documents belong together.
+    """
+    a, b = np.nonzero(np.triu(near >= threshold - MARGIN, 1))
+    order = np.argsort(-near[a, b], kind="stable")
+    sure = (near[a, b] >= threshold + SURE)[order].tolist()
+    group, found = list(range(len(near))), []
+    for x, y, certain in zip(a[order].tolist(), b[order].tolist(), sure, strict=True):
+        if group[x] != group[y]:
+            found.append((x, y))
+            if certain:
+                gone = group[y]
+                group = [group[x] if g == gone else g for g in group]
+    return found
+
+
+def leader_links(sketch: np.ndarray, n: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Candidate links of a node that branching did not divide: each row to a leader, and each leader to the rows before it.
+
+    Of the rows that an earlier leader took, the most similar one is enough where the link is
+    sure; otherwise all that may be similar are candidates.
+    """
+    rows, owner, found = np.arange(len(n)), np.full(len(n), -1), []
+    free = rows
+    while len(free):
+        leader = int(free[0])
+        near = _similar(sketch, n, leader, rows, threshold)
+        near[leader] = 0
+        maybe = np.flatnonzero(near >= threshold - MARGIN)
+        taken = maybe[owner[maybe] >= 0]
+        taken = taken[np.argsort(-near[taken], kind="stable")]
+        owners, best = np.unique(owner[taken], return_index=True)
+        sure = near[taken[best]] >= threshold + SURE
+        links = [maybe[owner[maybe] < 0], taken[best[sure]], taken[np.isin(owner[taken], owners[~sure])]]
+        found.extend((leader, x) for x in np.concatenate(links).tolist())
+        owner[leader] = leader
+        owner[free[near[free] >= threshold]] = leader
+        free = free[owner[free] < 0]
+    return found
+
+
 def node_links(
     tree: np.ndarray, path: np.ndarray, sketch: np.ndarray, n: np.ndarray, threshold: float
 ) -> list[tuple[int, int]]:
@@ -137,26 +182,21 @@ def node_links(
     if len(tree) < 2:
         return found
     same = np.cumprod(np.concatenate([(tree[1:] == tree[:-1])[:, None], path[1:] == path[:-1]], 1), 1).sum(1) - 1
-
-    def compare(lo: int, hi: int) -> None:
-        rest = np.arange(lo, hi)
-        leave = threshold + SURE if hi - lo <= SMALL_NODE else threshold
-        while len(rest) > 1:
-            leader, rest = int(rest[0]), rest[1:]
-            near = _similar(sketch, n, leader, rest, threshold)
-            found.extend((leader, int(x)) for x in rest[near >= threshold - MARGIN])
-            rest = rest[near < leave]
-
     cuts = np.concatenate([[0], np.flatnonzero(same < FIRST_DEPTH) + 1, [len(tree)]])
     for k in np.flatnonzero(np.diff(cuts) > 1):
         nodes = [(int(cuts[k]), int(cuts[k + 1]), FIRST_DEPTH)]
         while nodes:
             lo, hi, depth = nodes.pop()
-            if hi - lo <= SMALL_NODE or depth == DEPTH:
-                compare(lo, hi)
+            if hi - lo <= SMALL_NODE:
+                rows = np.arange(lo, hi)
+                links = exhaustive_links(_similar(sketch, n, rows[:, None], rows, threshold), threshold)
+            elif depth == DEPTH:
+                links = leader_links(sketch[lo:hi], n[lo:hi], threshold)
+            else:
+                inner = np.concatenate([[lo], np.flatnonzero(same[lo : hi - 1] <= depth) + lo + 1, [hi]])
+                nodes.extend((int(a), int(b), depth + 1) for a, b in zip(inner[:-1], inner[1:], strict=True) if b - a > 1)
                 continue
-            inner = np.concatenate([[lo], np.flatnonzero(same[lo : hi - 1] <= depth) + lo + 1, [hi]])
-            nodes.extend((int(a), int(b), depth + 1) for a, b in zip(inner[:-1], inner[1:], strict=True) if b - a > 1)
+            found.extend((lo + a, lo + b) for a, b in links)
     return found
 
 

@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bomflow.llm.exact_dedup import exact_duplicates
-from bomflow.llm.near_dedup import near_duplicates
+from bomflow.llm.near_dedup import exhaustive_links, leader_links, near_duplicates
 from bomflow.llm.sharding import assign_shards, slot_owners
 
 from .conftest import TEXTS
@@ -75,6 +76,18 @@ def test_near_duplicates_equal_brute_force(spark, width):
     assert sum(got[d] != want[d] for d in want) <= 1
 
 
+def test_a_link_to_any_member_of_a_group_is_found():
+    # Row 3 is close to row 2 only, which the others are sure to be linked with.
+    near = np.array([[1, 0.95, 0.9, 0.6], [0.95, 1, 0.9, 0.6], [0.9, 0.9, 1, 0.8], [0.6, 0.6, 0.8, 1]])
+    assert exhaustive_links(near, 0.8) == [(0, 1), (0, 2), (2, 3)]
+    # The same in a node too large for pairs: sketches that agree in the given share of their places.
+    sketch = np.zeros((100, 128), np.uint8)
+    sketch[98, :18] = 1
+    sketch[99, :40] = 1
+    links = leader_links(sketch, np.full(100, 50), 0.8)
+    assert {(0, x) for x in range(1, 99)} <= set(links) and (99, 98) in links
+
+
 def test_near_duplicates_of_odd_rows(documents, no_documents):
     rows = near_duplicates(documents, width=2).collect()
     assert len(rows) == len(TEXTS)
