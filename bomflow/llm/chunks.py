@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A blank after a visible character always starts a new token, in every split pattern used here.
-# The class lists each character that any of the regex engines involved counts as white space.
-_BOUNDARY = (
-    r"([^\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]) "
-)
-_SEPARATORS = ["\x1f", "\x1e", "\x1d", "\x1c"]
+# A blank or line feed after a visible character always starts a new token, in every split pattern used here.
+# These are the last bytes of visible characters in UTF-8. The bytes that end a white-space character
+# are left out, so after some letters a chunk goes on, which costs time only.
+_VISIBLE = np.zeros(256, bool)
+_VISIBLE[0x21:0x7F] = _VISIBLE[0x8B:0xC0] = True
+_VISIBLE[[0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 
 # Texts are encoded in groups of about this many bytes, so that a worker's memory stays bounded.
 GROUP_BYTES = 8_000_000
@@ -33,12 +33,17 @@ REMEMBERED = 150_000
 
 
 def split_chunks(texts: pa.StringArray) -> pa.ListArray:
-    """Each text as a list of chunks whose concatenation is the text."""
-    for mark in _SEPARATORS:
-        if not pc.any(pc.match_substring(texts, mark)).as_py():
-            marked = pc.replace_substring_regex(texts, _BOUNDARY, "\\1" + mark + " ")
-            return pc.split_pattern(marked, mark)
-    return pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
+    """Each text as a list of chunks whose concatenation is the text; none for an empty text."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2] or pa.py_buffer(b"")
+    raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    begins = np.zeros(len(raw) + 1, bool)
+    begins[1:-1] = ((raw[1:] == 0x20) | (raw[1:] == 0x0A)) & _VISIBLE[raw[:-1]]
+    begins[bounds - bounds[0]] = True
+    starts = np.flatnonzero(begins).astype(np.int32)
+    lists = np.searchsorted(starts, bounds - bounds[0]).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts + bounds[0]), data)
+    return pa.ListArray.from_arrays(pa.array(lists), chunks)
 
 
 class ChunkEncoder:
@@ -98,7 +103,7 @@ def byte_symbols() -> list[str]:
 
 
 # A chunk of Latin letters and closing punctuation: one word, and one run of signs if there are any.
-_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([.,!?:;]*)")
+_WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([.,!?:;]*)")
 
 
 @lru_cache(maxsize=4)
@@ -120,11 +125,14 @@ def library_encoder(path: str) -> ChunkEncoder:
     symbols = dict(enumerate(byte_symbols()))
     blank = symbols[ord(" ")] if spec["pre_tokenizer"]["type"] == "ByteLevel" else ""
     to_ids, pack = tokenizer.model.tokenize, struct.Struct("<I").pack
-    signs: dict[str, bytes] = {"": b""}
 
     def of_model(token: str) -> bytes:
         return b"".join([pack(t.id) for t in to_ids(token)])
 
+    signs: dict[str, bytes] = {"": b""}
+    line_feed = of_model(symbols[ord("\n")]) if blank else b""
+    words: dict[str, bytes] = {}
+
     def encode_many(chunks: list[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(chunks)
         others = []
@@ -136,7 +144,12 @@ def library_encoder(path: str) -> ChunkEncoder:
                     word = word.encode().decode("latin-1").translate(symbols)
                 if end not in signs:
                     signs[end] = of_model(end)
-                out[i] = of_model(blank + word if lead else word) + signs[end]
+                word = blank + word if lead == " " else word
+                if (ids := words.get(word)) is None:
+                    if len(words) >= REMEMBERED:
+                        words.clear()
+                    ids = words[word] = of_model(word)
+                out[i] = (line_feed if lead == "\n" else b"") + ids + signs[end]
             else:
                 others.append(i)
         for a in range(0, len(others), 10_000):

@@ -68,21 +68,20 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         table = np.full(1 << _SLOTS, -1, np.int32)
         table[_slot(pairs)] = np.arange(len(pairs), dtype=np.int32)
         rule = table[_slot(keys)]
-        hit = (rule >= 0) & inside
-        hit[hit] = pairs[rule[hit]] == keys[hit]
+        at = np.flatnonzero((rule >= 0) & inside)
+        at = at[pairs[rule[at]] == keys[at]]
         # Of overlapping pairs the more frequent goes first; among the rest every second is free.
-        rank = np.where(hit, rule, np.iinfo(np.int32).max)
-        better = np.concatenate([[np.iinfo(np.int32).max], rank[:-1]])
-        worse = np.append(rank[1:], np.iinfo(np.int32).max)
-        hit &= (rank <= better) & (rank <= worse)
-        at = np.flatnonzero(hit)
+        rank = np.full(len(keys) + 2, np.iinfo(np.int32).max, np.int32)
+        rank[at + 1] = own = rule[at]
+        at = at[(own <= rank[at]) & (own <= rank[at + 2])]
         if at.size:
             start = np.concatenate([[True], np.diff(at) > 1])
             place = np.arange(len(at)) - np.maximum.accumulate(np.where(start, np.arange(len(at)), 0))
             at = at[place % 2 == 0]
         if at.size < max(1, LEAST_GAIN * len(symbols)):
             break
-        used, number = np.unique(rule[at], return_inverse=True)
+        taken = np.bincount(rule[at], minlength=len(pairs)) > 0
+        used, number = np.flatnonzero(taken), (np.cumsum(taken) - 1)[rule[at]]
         rules.append(np.stack([pairs[used] >> 32, pairs[used] & 0xFFFFFFFF], 1))
         symbols[at] = FIRST_SYMBOL + n_rules + number
         last[at] = last[at + 1]
@@ -142,8 +141,19 @@ class Block:
         return expand(symbols[a:b], self._rules)[start - skipped : stop - skipped].astype("<u4")
 
     def all_ids(self) -> np.ndarray:
-        """The ids of all documents, one after another."""
-        return expand(self._symbols, self._rules).astype("<u4")
+        """The ids of all documents, one after another: each rule is expanded once and then looked up."""
+        first = np.cumsum(self._expansion) - self._expansion
+        known = expand(self._rules.ravel(), self._rules)
+        new = np.flatnonzero(self._symbols >= FIRST_SYMBOL)
+        rule = self._symbols[new] - FIRST_SYMBOL
+        size = np.ones(len(self._symbols), np.int64)
+        size[new] = self._expansion[rule]
+        at = np.cumsum(size) - size
+        out = np.repeat(self._symbols, size)
+        count = size[new]
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        out[np.repeat(at[new], count) + step] = known[np.repeat(first[rule], count) + step]
+        return out.astype("<u4")
 
 
 def _block_row(shard: int, block: int, doc_ids: list[int], ids: list[np.ndarray]) -> dict:
