@@ -152,8 +152,8 @@ def exhaustive_links(near: np.ndarray, threshold: float) -> list[tuple[int, int]
 def leader_links(sketch: np.ndarray, n: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """Candidate links of a node that branching did not divide: each row to a leader, and each leader to the rows before it.
 
-    Of the rows that an earlier leader took, the most similar one is enough where the link is
-    sure; otherwise all that may be similar are candidates.
+    Of the rows that an earlier leader took, the most similar one is the candidate, so the links grow
+    with the rows and not with their pairs.
     """
     rows, owner, found = np.arange(len(n)), np.full(len(n), -1), []
     free = rows
@@ -164,10 +164,8 @@ def leader_links(sketch: np.ndarray, n: np.ndarray, threshold: float) -> list[tu
         maybe = np.flatnonzero(near >= threshold - MARGIN)
         taken = maybe[owner[maybe] >= 0]
         taken = taken[np.argsort(-near[taken], kind="stable")]
-        owners, best = np.unique(owner[taken], return_index=True)
-        sure = near[taken[best]] >= threshold + SURE
-        links = [maybe[owner[maybe] < 0], taken[best[sure]], taken[np.isin(owner[taken], owners[~sure])]]
-        found.extend((leader, x) for x in np.concatenate(links).tolist())
+        best = taken[np.unique(owner[taken], return_index=True)[1]]
+        found.extend((leader, x) for x in [*maybe[owner[maybe] < 0].tolist(), *best.tolist()])
         owner[leader] = leader
         owner[free[near[free] >= threshold]] = leader
         free = free[owner[free] < 0]
@@ -239,8 +237,12 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str, w
             [len(np.intersect1d(read(x), read(y), True)) for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.int64()
         )
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).join(members, "id", "left_semi")
+    # Written first, so that Spark knows its size: while the ids are few, the texts need no shuffle.
+    members = fresh_work_dir(spark, "linked-ids")
+    pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().write.parquet(members)
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).join(
+        spark.read.parquet(members), "id", "left_semi"
+    )
     folder = fresh_work_dir(spark, "shingle-sets")
     rows.mapInArrow(sets, "id bigint, shingles binary").write.parquet(folder)
     full = spark.read.parquet(folder)
