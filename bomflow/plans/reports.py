@@ -10,7 +10,6 @@ from bomflow.operators.hierarchy import (
     MISSING,
     NONE,
     ancestor_segments,
-    is_target,
     node_depths,
 )
 from bomflow.schemas import PATH, PLACEHOLDER_REF_ID, REF_ID, ZONE
@@ -49,20 +48,18 @@ def code_coverage_by_zone(inherited: DataFrame) -> DataFrame:
 def tree_depth_profile(nodes: DataFrame, inherited: DataFrame) -> DataFrame:
     """Per root key: nodes, greatest depth, targets and targets whose code was found.
 
-    ``inherited`` has one row per target path; the join on the unique path
+    ``inherited`` has one row, with a status, per target path and no other; the join on the unique path
     cannot multiply rows, and the grouping on the root key is partially
     aggregated, so a root holding most of the tree is not one task's work.
     """
     status = inherited.select(PATH, "status")
-    flags = node_depths(nodes).join(
-        nodes.select(PATH, is_target().alias("_is_target")), PATH, "inner"
-    )
-    joined = flags.join(status, PATH, "left")
+    depths = node_depths(nodes).filter(F.col(PATH).isNotNull())
+    joined = depths.join(status, PATH, "left")
     return joined.groupBy("root_key").agg(
         F.count(F.lit(1)).cast("long").alias("n_nodes"),
         F.max("depth").cast("int").alias("max_depth"),
-        F.sum(F.when(F.col("_is_target"), 1).otherwise(0)).cast("long").alias("n_targets"),
-        F.sum(F.when(F.col("_is_target") & (F.col("status") == FOUND), 1).otherwise(0)).cast("long").alias("n_found"),
+        F.count("status").cast("long").alias("n_targets"),
+        F.sum(F.when(F.col("status") == FOUND, 1).otherwise(0)).cast("long").alias("n_found"),
     )
 
 
