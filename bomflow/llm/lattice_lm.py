@@ -71,23 +71,29 @@ class Lattice:
         keys = np.array([self._key(p) for p in pieces], np.uint64)
         self._order = np.argsort(keys)
         self._keys = keys[self._order]
-        self._seen = np.zeros(1 << 20, bool)
-        self._seen[keys >> np.uint64(44)] = True
+        # The keys that share their first 20 bits lie together; a key is looked for from the first of them.
+        first = (self._keys >> np.uint64(44)).astype(np.int64)
+        self._first = np.searchsorted(first, np.arange(1 << 20)).astype(np.int32)
+        count = np.bincount(first, minlength=1 << 20)
+        self._seen, self._most = count > 0, int(count.max())
 
     @staticmethod
     def _key(piece: str) -> int:
         key = 0
         for c in piece:
-            key = (key * int(_BASE) + ord(c) + 1) % (1 << 64)
+            key = (key + ord(c) + 1) * int(_BASE) % (1 << 64)
         return key
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """The piece of each key, or -1."""
         found = np.full(keys.shape, -1, np.int64)
-        maybe = self._seen[keys >> np.uint64(44)]
-        some = keys[maybe]
-        at = np.minimum(np.searchsorted(self._keys, some), len(self._keys) - 1)
-        found[maybe] = np.where(self._keys[at] == some, self._order[at], -1)
+        flat = keys.ravel()
+        maybe = np.flatnonzero(self._seen[flat >> np.uint64(44)])
+        some = flat[maybe]
+        at = self._first[some >> np.uint64(44)]
+        for _ in range(self._most - 1):
+            at = np.minimum(at + (self._keys[at] < some), len(self._keys) - 1)
+        found.ravel()[maybe] = np.where(self._keys[at] == some, self._order[at], -1)
         return found
 
     def _tables(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -106,9 +112,9 @@ class Lattice:
     def _edges(self, chars: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each length 1, 2, ...: (piece, weight) of the lattice's edges by their first position."""
         out, size = [], chars.shape[1]
-        key = np.zeros(chars.shape, np.uint64)
+        key, codes = np.zeros(chars.shape, np.uint64), chars.astype(np.uint64) + np.uint64(1)
         for length in range(1, min(self.longest, size) + 1):
-            key = key[:, : size - length + 1] * _BASE + chars[:, length - 1 :] + np.uint64(1)
+            key = (key[:, : size - length + 1] + codes[:, length - 1 :]) * _BASE
             piece = self._find(key)
             weight = np.where(piece >= 0, self.weights[piece], -np.inf)
             if length == 1:
