@@ -25,7 +25,7 @@ from bomflow.session import fresh_work_dir
 from bomflow.sinks import catalog, files, index
 from bomflow.sinks.publish import PartsTargets, PerimeterTargets, publish_parts, publish_perimeter
 from bomflow.sources.delimited import parse_extract_lines, quarantined_lines
-from bomflow.sources.tables import read_parquet_table
+from bomflow.sources.tables import read_parquet_table, require_columns, scan_table
 
 # Default run parameters.
 RUN_TS = "2024-02-01 00:00:00"
@@ -383,6 +383,11 @@ def parts_history_code_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.history_code_changes(history_table(spark, folder))
 
 
+def parts_history_scope_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Parts that changed code or class between runs, with the extraction scopes they gained, kept and lost."""
+    return history.history_scope_drift(history_table(spark, folder), read_parquet_table(spark, folder, "parts_scopes"))
+
+
 def parts_history_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of consecutive runs in which a part kept its code and class."""
     return history.history_validity_intervals(history_table(spark, folder))
@@ -423,14 +428,16 @@ def perimeter_targets(base: str) -> PerimeterTargets:
 
 def run_parts_job(spark: SparkSession, extract: DataFrame, targets: PartsTargets, run_ts: str, stop_after: str | None = None) -> DataFrame:
     """The whole parts job: build, audit and publish; returns the snapshot read back."""
-    stages = parts_plan.parts_stages(extract, run_ts)
+    stages = parts_plan.parts_stages(extract, run_ts, write_nodes=True)
     publish_parts(spark, stages.parts, targets, run_ts, audit=parts_plan.stage_row_counts(stages), stop_after=stop_after)
     return spark.read.orc(targets.snapshot)
 
 
-def run_perimeter_job(spark: SparkSession, extract: DataFrame, targets: PerimeterTargets, run_ts: str) -> DataFrame:
+def run_perimeter_job(
+    spark: SparkSession, extract: DataFrame, targets: PerimeterTargets, run_ts: str, stop_after: str | None = None
+) -> DataFrame:
     """The whole perimeter job: build and publish; returns the snapshot read back."""
-    publish_perimeter(spark, perimeter(extract, run_ts), targets)
+    publish_perimeter(spark, perimeter(extract, run_ts), targets, run_ts, stop_after)
     return spark.read.schema(PERIMETER_SCHEMA).orc(targets.snapshot)
 
 
@@ -446,6 +453,47 @@ def perimeter_publish_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     return run_perimeter_job(spark, csv_extract(spark, folder), perimeter_targets(base), RUN_TS)
 
 
+def perimeter_publish_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every sink after a perimeter run that stopped behind its snapshot was resumed, over the sinks of an older run."""
+    targets = perimeter_targets(fresh_work_dir(spark, "perimeter-restart"))
+    extract = extract_table(spark, folder)
+    run_perimeter_job(spark, extract, targets, AS_OF)
+    run_perimeter_job(spark, extract, targets, RUN_TS, stop_after="snapshot")
+    run_perimeter_job(spark, extract, targets, RUN_TS)
+    return perimeter_sink_rows(spark, targets)
+
+
+def perimeter_sink_rows(spark: SparkSession, targets: PerimeterTargets) -> DataFrame:
+    """What each sink of the perimeter job holds, as the published rows and the sink's name."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PERIMETER_SCHEMA.fields)
+    held = {
+        "snapshot": spark.read.schema(PERIMETER_SCHEMA).orc(targets.snapshot),
+        "table": spark.table(targets.table),
+        "index": index.read_documents(spark, targets.index, schema),
+    }
+    rows = [df.select(F.lit(name).alias("sink"), *PERIMETER_SCHEMA.names) for name, df in held.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def refresh_dashboard(
+    spark: SparkSession, table: str, perimeter_to: PerimeterTargets, parts_to: PartsTargets, run_ts: str
+) -> DataFrame:
+    """Publish the perimeter and the parts from the catalog table ``table``; returns the published parts per scope.
+
+    The table is opened once, so both jobs read the same files.
+    """
+    extract = require_columns(scan_table(spark, table), EXTRACT_COLUMNS, table)
+    scopes = run_perimeter_job(spark, extract, perimeter_to, run_ts)
+    return reports.parts_per_scope(extract, run_parts_job(spark, extract, parts_to, run_ts), scopes)
+
+
+def dashboard_refresh_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Both publishing jobs from one catalog table over the extract, and the published parts per scope."""
+    base, table = fresh_work_dir(spark, "dashboard"), _table_name("bom_extract")
+    spark.catalog.createTable(table, f"{folder.rstrip('/')}/bom_extract.parquet", "parquet")
+    return refresh_dashboard(spark, table, perimeter_targets(base), parts_targets(base), RUN_TS)
+
+
 def parts_publish_from_table(spark: SparkSession, folder: str) -> DataFrame:
     """Parts job from the extract table to snapshot, history, catalog tables, index and audit."""
     base = fresh_work_dir(spark, "parts-publish")

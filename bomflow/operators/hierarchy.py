@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomflow.functions.codes import is_valid_code, normalize_code
-from bomflow.functions.paths import parent_path, root_key, segment_key, segments, strip_trailing_sep, depth
+from bomflow.functions.paths import ancestor_keys, parent_path, root_key, segment_key, segments, strip_trailing_sep, depth
 from bomflow.operators.relational import first_by_order
 from bomflow.schemas import (
     CODE,
@@ -140,11 +140,15 @@ def ancestor_exists(ancestors: DataFrame, nodes: DataFrame, key: str = "ref_key"
     return ancestors.join(ids, key, "left").withColumn("has_node", F.coalesce(F.col("has_node"), F.lit(False)))
 
 
+def paths_per_ancestor(nodes: DataFrame) -> DataFrame:
+    """(ref_key, n_paths): on how many paths of ``nodes``, which has one row per path, each ancestor key stands."""
+    keys = nodes.select(F.explode(F.array_distinct(ancestor_keys(PATH))).alias("ref_key"))
+    return keys.groupBy("ref_key").agg(F.count(F.lit(1)).alias("n_paths"))
+
+
 def ancestor_presence(nodes: DataFrame) -> DataFrame:
     """For each ancestor key named in a node path: is there a node with that ref_id, and on how many paths."""
-    keys = ancestor_segments(nodes).select(PATH, "ref_key").distinct()
-    per_key = keys.groupBy("ref_key").agg(F.count(F.lit(1)).alias("n_paths"))
-    return ancestor_exists(per_key, nodes).select("ref_key", "has_node", "n_paths")
+    return ancestor_exists(paths_per_ancestor(nodes), nodes).select("ref_key", "has_node", "n_paths")
 
 
 def _parent_ancestors(parents: DataFrame, sep: str, width: int) -> DataFrame:
@@ -268,9 +272,11 @@ def parent_type_mismatch(nodes: DataFrame, sep: str = PATH_SEP) -> DataFrame:
 
 
 def path_prefixes(c: Column, sep: str = PATH_SEP) -> Column:
-    """Every proper prefix of a stored path that ends right before a separator, as an array."""
-    positions = F.filter(F.sequence(F.lit(2), F.greatest(F.length(c), F.lit(2))), lambda i: F.substring(c, i, 1) == sep)
-    return F.transform(positions, lambda i: F.substring(c, F.lit(1), i - 1))
+    """Every proper prefix of a stored path that ends right before a separator, as an array; '' is none."""
+    parts = F.split(c, "\\" + sep if not sep.isalnum() else sep, -1)
+    upper = F.slice(parts, 1, F.size(parts) - 1)
+    prefixes = F.transform(upper, lambda _, i: F.array_join(F.slice(parts, F.lit(1), i + 1), sep))
+    return F.filter(prefixes, lambda p: p != "")
 
 
 def subtree_sizes(nodes: DataFrame, sep: str = PATH_SEP) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomflow.functions.times import history_time
-from bomflow.schemas import PARTS_COLUMNS
+from bomflow.schemas import PARTS_COLUMNS, SCOPE_COLUMNS
 
 RUN_TS = "_run_ts"
 
@@ -40,6 +40,35 @@ def history_code_changes(history: DataFrame) -> DataFrame:
     return changed.select("id", "processingDate", "previous_GFE", "GFE")
 
 
+def history_scope_drift(history: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Each change of a part's GFE or ociInd since its previous run, per extraction scope that held it in either run.
+
+    ``scope_change`` tells whether the later run kept, gained or lost the scope; it is 'unknown',
+    with null scope columns, for a change without any scope. A part's scopes in one run are
+    gathered in an array, which the number of scopes bounds.
+    """
+    values = ["GFE", "ociInd"]
+    runs = with_run_time(history.select("id", "processingDate", *values)).distinct()
+    w = Window.partitionBy("id").orderBy(RUN_TS, "processingDate")
+    before = runs.select("*", *[F.lag(c).over(w).alias(f"previous_{c}") for c in ["processingDate", *values]])
+    differs = [~F.col(c).eqNullSafe(F.col(f"previous_{c}")) for c in values]
+    changes = before.filter(F.col("previous_processingDate").isNotNull() & (differs[0] | differs[1]))
+    held = scopes.groupBy("id", "processingDate").agg(F.collect_set(F.struct(*SCOPE_COLUMNS)).alias("now"))
+    earlier = held.select("id", F.col("processingDate").alias("previous_processingDate"), F.col("now").alias("past"))
+    both = changes.join(held, ["id", "processingDate"], "left").join(earlier, ["id", "previous_processingDate"], "left")
+    now, past = (F.coalesce(c, F.array().cast(held.schema["now"].dataType)) for c in ("now", "past"))
+    marked = F.concat(
+        F.transform(F.array_intersect(now, past), lambda s: F.struct(s.alias("scope"), F.lit("kept").alias("change"))),
+        F.transform(F.array_except(now, past), lambda s: F.struct(s.alias("scope"), F.lit("gained").alias("change"))),
+        F.transform(F.array_except(past, now), lambda s: F.struct(s.alias("scope"), F.lit("lost").alias("change"))),
+    )
+    return both.withColumn("s", F.explode_outer(marked)).select(
+        "processingDate", "id", "previous_GFE", "GFE", "previous_ociInd", "ociInd",
+        *[F.col(f"s.scope.{c}").alias(c) for c in SCOPE_COLUMNS],
+        F.coalesce("s.change", F.lit("unknown")).alias("scope_change"),
+    )
+
+
 def run_index(history: DataFrame) -> DataFrame:
     """Distinct run times numbered 1..R in time order.
 

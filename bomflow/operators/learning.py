@@ -19,6 +19,7 @@ from bomflow.functions.codes import is_valid_code
 from bomflow.functions.paths import depth
 from bomflow.operators.relational import null_safe_join
 from bomflow.schemas import CODE, DISCIPLINE, PARENT_TYPE, PATH, ZONE
+from bomflow.session import materialised
 
 FEATURES = [ZONE, "refinst_e_gen_prt_cod", DISCIPLINE, PARENT_TYPE, "depth"]
 # Back-off chains, most specific level first; each level is a list of feature columns.
@@ -95,7 +96,7 @@ def predict_missing_codes(nodes: DataFrame, min_support: int = 5, seed: int = 7)
     (ties favour the zone chain); the picked chain is then retrained on all
     labelled nodes.  One small aggregate action per candidate chain.
     """
-    data = featurize(nodes)
+    data = materialised(featurize(nodes), "code-features")
     labelled = data.filter("labelled")
     fold = _fold(F.col(PATH), seed)
     train, valid = labelled.filter(fold >= 0.2), labelled.filter(fold < 0.2)

@@ -22,6 +22,7 @@ from bomflow.operators.hierarchy import (
     ref_code_lookup,
 )
 from bomflow.schemas import INHERITED_CONFIG, LOCAL_CONFIG, NODE_COLUMNS, PARTS_SOURCES, PATH, REF_ID
+from bomflow.session import materialised
 from bomflow.sources.tables import require_columns
 
 
@@ -51,10 +52,16 @@ def shape_parts(inherited: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
     return inherited.select(*cols)
 
 
-def parts_stages(extract: DataFrame, run_ts: dt.datetime | str, on_missing: str = "stop") -> PartsStages:
-    """Build every stage of the parts job from an extract with the 21 node columns."""
+def parts_stages(extract: DataFrame, run_ts: dt.datetime | str, on_missing: str = "stop", write_nodes: bool = False) -> PartsStages:
+    """Build every stage of the parts job from an extract with the 21 node columns.
+
+    With ``write_nodes`` the nodes are written to the work folder first. That pays when several
+    actions use the stages, such as the audit beside the published table.
+    """
     require_columns(extract, NODE_COLUMNS, "parts source")
     nodes = extract_nodes(extract)
+    if write_nodes:
+        nodes = materialised(nodes, "nodes")
     targets = boundary_parts(nodes)
     lookup = ref_code_lookup(nodes)
     inherited = inherit_from_ancestor(targets, nodes, on_missing=on_missing, lookup=lookup)

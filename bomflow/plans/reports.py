@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bomflow.functions.paths import ancestor_keys
+from bomflow.functions.times import extraction_time
 from bomflow.operators.hierarchy import (
     FOUND,
     MISSING,
     NONE,
-    ancestor_segments,
+    ancestor_exists,
     node_depths,
+    paths_per_ancestor,
 )
-from bomflow.schemas import PATH, PLACEHOLDER_REF_ID, REF_ID, ZONE
+from bomflow.operators.relational import null_safe_join
+from bomflow.schemas import PATH, PLACEHOLDER_REF_ID, REF_ID, SCOPE_COLUMNS, TS_TEXT, ZONE
 
 
 def gfe_class_distribution(parts: DataFrame) -> DataFrame:
@@ -78,16 +82,12 @@ def approx_path_depth_quantiles(nodes: DataFrame, accuracy: int = 10000) -> Data
 
 def missing_ancestor_report(targets: DataFrame, nodes: DataFrame, inherited: DataFrame) -> DataFrame:
     """Ancestor keys of targets with no node, with targets affected and targets decided there."""
-    segs = ancestor_segments(targets)
-    node_ids = nodes.select(F.col(REF_ID).alias("ref_key")).filter(F.col("ref_key").isNotNull()).distinct()
-    missing = segs.join(node_ids, "ref_key", "left_anti")
-    per_target = missing.select("ref_key", PATH).distinct()
-    affected = per_target.groupBy("ref_key").agg(F.count(F.lit(1)).cast("long").alias("n_targets"))
+    # Counted per key first: a root id stands on every path of its tree, but is one row in the joins.
+    affected = ancestor_exists(paths_per_ancestor(targets), nodes).filter(~F.col("has_node")).withColumnRenamed("n_paths", "n_targets")
+    decider = F.element_at(ancestor_keys(PATH), -F.col("distance"))
     decided_at = (
         inherited.filter(F.col("status") == MISSING)
-        .select(PATH, "distance")
-        .join(segs.select(PATH, "distance", "ref_key"), [PATH, "distance"], "inner")
-        .groupBy("ref_key")
+        .groupBy(decider.alias("ref_key"))
         .agg(F.count(F.lit(1)).cast("long").alias("n_decided"))
     )
     return affected.join(decided_at, "ref_key", "left").select(
@@ -113,3 +113,23 @@ def family_part_commonality(extract: DataFrame) -> DataFrame:
         "family_a", F.explode(F.slice("f", F.col("i") + 2, F.size("f"))).alias("family_b")
     ).groupBy("family_a", "family_b").agg(F.count(F.lit(1)).alias("n_common"))
     return every.join(shared, ["family_a", "family_b"], "left").fillna(0, ["n_common"])
+
+
+def parts_per_scope(extract: DataFrame, parts: DataFrame, perimeter: DataFrame) -> DataFrame:
+    """Each perimeter row with its published parts: all, those with a code, and those in the scope's latest extraction.
+
+    A part belongs to every scope that has a row with its path, and counts once there.
+    """
+    coded = parts.select(F.col("id").alias(PATH), (F.col("GFE") != "0").alias("coded"))
+    rows = extract.select(*SCOPE_COLUMNS, PATH, extraction_time(TS_TEXT).alias("t")).join(coded, PATH)
+    # A part is in the latest extraction exactly if its own latest row is as late as the scope's.
+    per_part = rows.groupBy(*SCOPE_COLUMNS, PATH, "coded").agg(F.max("t").alias("t"))
+    per_time = per_part.groupBy(*SCOPE_COLUMNS, "t").agg(F.count(F.lit(1)).alias("n"), F.count_if("coded").alias("n_coded"))
+    names = ["filterName", "familyName", "bodyName"]
+    joined = null_safe_join(perimeter, per_time.toDF(*names, "t", "n", "n_found"), names, "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return joined.groupBy(*perimeter.columns).agg(
+        total("n").alias("n_parts"),
+        total("n_found").alias("n_coded"),
+        total(F.when(F.col("t") == F.col("timestampExtraction"), F.col("n"))).alias("n_current"),
+    )

@@ -342,6 +342,16 @@ FROM targets JOIN inh USING (physical_instance_path) GROUP BY refinst_e_arch_zon
     q["parts_inherited_codes"] = f"{parts_with}\nSELECT * FROM parts"
     for alias in ("parts_publish_from_table", "parts_incremental_refresh"):
         q[alias] = q["parts_inherited_codes"]
+    q["perimeter_publish_restart"] = f"""WITH {PERIMETER}
+SELECT sink, perimeter.* FROM perimeter CROSS JOIN (VALUES ('snapshot'), ('table'), ('index')) s(sink)"""
+    same = " AND ".join(f'p."{a}" IS NOT DISTINCT FROM h.{b}' for a, b in zip(("filterName", "familyName", "bodyName"), SCOPE.split(", "), strict=True))
+    q["dashboard_refresh_from_catalog"] = f"""{parts_with},
+{PERIMETER},
+held AS (SELECT {SCOPE}, id, "GFE" AS code, max({ts_expr('timestamp_extraction')}) AS t
+         FROM bom_extract JOIN parts ON id = physical_instance_path GROUP BY ALL)
+SELECT p.*, count(h.id) AS n_parts, count(*) FILTER (WHERE h.code <> '0') AS n_coded,
+  count(*) FILTER (WHERE h.t = p."timestampExtraction") AS n_current
+FROM perimeter p LEFT JOIN held h ON {same} GROUP BY ALL"""
     q["gfe_class_distribution"] = f'{parts_with}\nSELECT "GFE", "ociInd", count(*) AS n_parts FROM parts GROUP BY ALL'
     q["discipline_zone_rollup"] = f"""{parts_with}
 SELECT CASE GROUPING("refVCustodiscipline", "architectureZone") WHEN 0 THEN 'detail' WHEN 1 THEN 'discipline' ELSE 'total' END AS level,
@@ -366,6 +376,16 @@ SELECT position, left_path, right_id FROM l JOIN r USING (position)"""
 l AS (SELECT *, lag("GFE") OVER (PARTITION BY id ORDER BY ts, "processingDate") AS prev,
              row_number() OVER (PARTITION BY id ORDER BY ts, "processingDate") AS rn FROM r)
 SELECT id, "processingDate", prev AS "previous_GFE", "GFE" FROM l WHERE rn > 1 AND "GFE" IS DISTINCT FROM prev"""
+    q["parts_history_scope_drift"] = """WITH r AS (SELECT DISTINCT id, "processingDate" AS d, "GFE" AS g, "ociInd" AS o, TRY_CAST("processingDate" AS TIMESTAMP) AS ts FROM parts_history),
+l AS (SELECT *, lag(d) OVER w AS pd, lag(g) OVER w AS pg, lag(o) OVER w AS po FROM r WINDOW w AS (PARTITION BY id ORDER BY ts, d)),
+c AS (SELECT * FROM l WHERE pd IS NOT NULL AND (g IS DISTINCT FROM pg OR o IS DISTINCT FROM po)),
+s AS (SELECT DISTINCT id, "processingDate" AS d, filter_name, family_name, body_name FROM parts_scopes),
+b AS (SELECT c.id, c.d, filter_name, family_name, body_name, 1 AS later, 0 AS earlier FROM c JOIN s ON s.id = c.id AND s.d = c.d
+      UNION ALL SELECT c.id, c.d, filter_name, family_name, body_name, 0, 1 FROM c JOIN s ON s.id = c.id AND s.d = c.pd),
+m AS (SELECT id, d, filter_name, family_name, body_name, max(later) AS later, max(earlier) AS earlier FROM b GROUP BY ALL)
+SELECT c.d AS "processingDate", c.id, c.pg AS "previous_GFE", c.g AS "GFE", c.po AS "previous_ociInd", c.o AS "ociInd", filter_name, family_name, body_name,
+  CASE WHEN m.id IS NULL THEN 'unknown' WHEN later + earlier = 2 THEN 'kept' WHEN later = 1 THEN 'gained' ELSE 'lost' END AS scope_change
+FROM c LEFT JOIN m ON m.id = c.id AND m.d = c.d"""
     q["parts_history_validity_intervals"] = """WITH runs AS (
   SELECT ts, row_number() OVER (ORDER BY ts) AS r, lead(ts) OVER (ORDER BY ts) AS nxt
   FROM (SELECT DISTINCT TRY_CAST("processingDate" AS TIMESTAMP) AS ts FROM parts_history) WHERE ts IS NOT NULL),

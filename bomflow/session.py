@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs rely on; applied by ``configure``.
 RECOMMENDED_CONF = {
@@ -63,6 +63,13 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialised(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that its uses do not compute it again."""
+    folder = fresh_work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of ``path`` when it is local, else None."""
     if path.startswith("file:"):

@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bomflow.schemas import PARTS_SCHEMA, PERIMETER_SCHEMA
-from bomflow.session import write_marker
+from bomflow.session import path_exists, write_marker
 from bomflow.sinks.catalog import register_table
 from bomflow.sinks.files import append_history_once, write_single_file, write_snapshot
 from bomflow.sinks.index import BULK, index_replace
-from bomflow.functions.times import run_timestamp_str
+from bomflow.functions.times import run_timestamp, run_timestamp_str
 
 PARTS_SINKS = ("snapshot", "history", "parts_table", "history_table", "index", "audit")
 PERIMETER_SINKS = ("snapshot", "table", "index")
@@ -94,12 +95,32 @@ def publish_parts(
     return done
 
 
-def publish_perimeter(spark: SparkSession, perimeter: DataFrame, targets: PerimeterTargets) -> None:
-    """Write the perimeter as one ORC file, register its table and replace the index."""
-    cached = perimeter.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_single_file(cached, targets.snapshot)
-        register_table(spark, targets.table, PERIMETER_SCHEMA, targets.snapshot)
-        index_replace(cached, targets.index, targets.index_format, targets.index_options)
-    finally:
-        cached.unpersist()
+def holds_perimeter(spark: SparkSession, path: str, run_ts: dt.datetime | str) -> bool:
+    """Whether the snapshot at ``path`` was written to its end by the run of ``run_ts``; an empty one does not count."""
+    if not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return False
+    stamped = F.col("processingTime").eqNullSafe(run_timestamp(run_ts))
+    return bool(spark.read.schema(PERIMETER_SCHEMA).orc(path).agg(F.min(stamped)).first()[0])
+
+
+def publish_perimeter(
+    spark: SparkSession,
+    perimeter: DataFrame,
+    targets: PerimeterTargets,
+    run_ts: dt.datetime | str,
+    stop_after: str | None = None,
+) -> None:
+    """Write the perimeter as one ORC file, register its table and replace the index, in that order.
+
+    A snapshot that an earlier attempt of the same run finished is kept, and the extract is not read
+    again. The table and the index are always brought in line with it. ``stop_after`` ends the run
+    after the named sink, as an interrupted run would.
+    """
+    if not holds_perimeter(spark, targets.snapshot, run_ts):
+        write_single_file(perimeter, targets.snapshot)
+    if stop_after == "snapshot":
+        return
+    register_table(spark, targets.table, PERIMETER_SCHEMA, targets.snapshot)
+    if stop_after == "table":
+        return
+    index_replace(spark.table(targets.table), targets.index, targets.index_format, targets.index_options)

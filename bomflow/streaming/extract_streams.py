@@ -35,12 +35,14 @@ def latest_per_scope(rows: DataFrame, result_path: str, checkpoint: str) -> Stre
 def distinct_rows(rows: DataFrame, output_path: str, checkpoint: str) -> StreamingQuery:
     """Emit each distinct extract row once, however late its copies arrive.
 
-    Streaming dedup over all 24 columns, null equal to null; the set of seen rows
-    lives in the checkpointed state store (RocksDB), and the file sink commits
+    Rows are equal when all 24 columns are, null equal to null. The checkpointed state
+    store (RocksDB) keeps only a SHA-256 of each row seen, and the file sink commits
     each batch exactly once.
     """
     use_rocksdb_state(rows.sparkSession)
-    deduped = rows.select(*EXTRACT_COLUMNS).dropDuplicates(EXTRACT_COLUMNS)
+    # JSON leaves null fields out, so null and '' differ in the digest.
+    digest = F.sha2(F.to_json(F.struct(*EXTRACT_COLUMNS)), 256)
+    deduped = rows.select(*EXTRACT_COLUMNS, digest.alias("_digest")).dropDuplicates(["_digest"]).drop("_digest")
     writer = deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", output_path)
     return run_available(writer)
 

@@ -24,7 +24,7 @@ def merge_latest(table: KeyedTable, batch: DataFrame) -> None:
     same batch again changes nothing.
     """
     incoming = history_latest(batch.select(*PARTS_COLUMNS))
-    current = table.read().join(incoming.select("id"), "id", "left_semi")
+    current = table.read_for(incoming)
     winners = history_latest(current.unionByName(incoming))
     table.upsert(winners)
 
