@@ -10,6 +10,9 @@ over as many tasks as it needs. Candidate links are confirmed on the full shingl
 Documents with the same shingle set take part once. A node that no branching divides holds near
 copies of each other: its members are linked to leaders, and the leaders to each other's members,
 rather than in pairs.
+
+These first links are chosen by estimates. Once they are confirmed, every other pair that may be
+similar is compared too, unless confirmed links already join its two documents.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomflow.llm.chunks import in_groups
-from bomflow.session import fresh_work_dir
+from bomflow.session import fresh_work_dir, materialised
 
 DEPTH = 8
 FIRST_DEPTH = 3
@@ -133,8 +136,8 @@ def _similar(sketch: np.ndarray, n: np.ndarray, one: np.ndarray, others: np.ndar
 def exhaustive_links(near: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """Candidate links of a small node, from the similarities of all its pairs.
 
-    The surest links come first. Once they hold a group together, its other pairs are left out:
-    they would not change which documents belong together.
+    The surest links come first. Once they hold a group together, its other pairs are left to
+    ``links_between_groups``.
     """
     a, b = np.nonzero(np.triu(near >= threshold - MARGIN, 1))
     order = np.argsort(-near[a, b], kind="stable")
@@ -153,7 +156,7 @@ def leader_links(sketch: np.ndarray, n: np.ndarray, threshold: float) -> list[tu
     """Candidate links of a node that branching did not divide: each row to a leader, and each leader to the rows before it.
 
     Of the rows that an earlier leader took, the most similar one is the candidate, so the links grow
-    with the rows and not with their pairs.
+    with the rows and not with their pairs. The other pairs are left to ``links_between_groups``.
     """
     rows, owner, found = np.arange(len(n)), np.full(len(n), -1), []
     free = rows
@@ -172,10 +175,27 @@ def leader_links(sketch: np.ndarray, n: np.ndarray, threshold: float) -> list[tu
     return found
 
 
+def links_between_groups(sketch: np.ndarray, n: np.ndarray, group: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """All pairs of a node that may be similar and whose rows are in different groups."""
+    _, index, sizes = np.unique(group, return_inverse=True, return_counts=True)
+    order, found = np.lexsort([index, -sizes[index]]), []
+    ordered = index[order]
+    starts = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(order)]])
+    for start, end in zip(starts[1:-1].tolist(), starts[2:].tolist(), strict=True):
+        before = order[:start]
+        for row in order[start:end].tolist():
+            near = _similar(sketch, n, row, before, threshold)
+            found.extend((row, x) for x in before[near >= threshold - MARGIN].tolist())
+    return found
+
+
 def node_links(
-    tree: np.ndarray, path: np.ndarray, sketch: np.ndarray, n: np.ndarray, threshold: float
+    tree: np.ndarray, path: np.ndarray, sketch: np.ndarray, n: np.ndarray, threshold: float, group: np.ndarray | None = None
 ) -> list[tuple[int, int]]:
-    """Candidate links (row, row) of rows sorted by tree and path: the trees' recursion over sorted runs."""
+    """Candidate links (row, row) of rows sorted by tree and path: the trees' recursion over sorted runs.
+
+    With the ``group`` that confirmed links have put each row into, the candidates are those of ``links_between_groups``.
+    """
     found: list[tuple[int, int]] = []
     if len(tree) < 2:
         return found
@@ -185,7 +205,9 @@ def node_links(
         nodes = [(int(cuts[k]), int(cuts[k + 1]), FIRST_DEPTH)]
         while nodes:
             lo, hi, depth = nodes.pop()
-            if hi - lo <= SMALL_NODE:
+            if group is not None and (hi - lo <= SMALL_NODE or depth == DEPTH):
+                links = links_between_groups(sketch[lo:hi], n[lo:hi], group[lo:hi], threshold)
+            elif hi - lo <= SMALL_NODE:
                 rows = np.arange(lo, hi)
                 links = exhaustive_links(_similar(sketch, n, rows[:, None], rows, threshold), threshold)
             elif depth == DEPTH:
@@ -199,7 +221,11 @@ def node_links(
 
 
 def candidate_links(reps: DataFrame, trees: int, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a small node of a tree and look similar."""
+    """Distinct pairs (a, b), a < b, that share a small node of a tree and look similar.
+
+    Where ``reps`` has a column ``component_id``, they are all such pairs between two components.
+    """
+    grouped = [c for c in reps.columns if c == "component_id"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
@@ -208,14 +234,16 @@ def candidate_links(reps: DataFrame, trees: int, threshold: float) -> DataFrame:
         table = pa.Table.from_batches(rows).combine_chunks()
         binary = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind).reshape(len(table), -1)
         ids = table["id"].to_numpy()
-        pairs = node_links(table["tree"].to_numpy(), binary("path", ">u4"), binary("sketch", np.uint8), table["n"].to_numpy(), threshold)
+        group = table["component_id"].to_numpy() if grouped else None
+        sketch = binary("sketch", np.uint8)
+        pairs = node_links(table["tree"].to_numpy(), binary("path", ">u4"), sketch, table["n"].to_numpy(), threshold, group)
         if pairs:
             ends = np.unique(np.sort(ids[np.array(pairs)], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     size = DEPTH * 4
     rows = reps.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).select(
-        "tree", F.substring("paths", F.col("tree") * size + 1, F.lit(size)).alias("path"), "id", "n", "sketch"
+        "tree", F.substring("paths", F.col("tree") * size + 1, F.lit(size)).alias("path"), "id", "n", "sketch", *grouped
     )
     ordered = rows.repartitionByRange("tree", "path", "id").sortWithinPartitions("tree", "path", "id")
     return ordered.mapInArrow(compare, "a bigint, b bigint").filter("a < b").distinct()
@@ -282,6 +310,18 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
 
 
+def linked_ids(docs: DataFrame, reps: DataFrame, doc_id: str, text: str, width: int, trees: int, threshold: float) -> DataFrame:
+    """(id, component_id) of every id with a confirmed link."""
+    tried = materialised(candidate_links(reps, trees, threshold), "candidate-links")
+    linked = components(confirmed_links(docs, tried, doc_id, text, width, threshold))
+    # Both rows of a pair that was left out have a candidate link to another row.
+    members = tried.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    groups = members.join(linked, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
+    pairs = candidate_links(reps.join(groups, "id"), trees, threshold).join(tried, ["a", "b"], "left_anti")
+    more = confirmed_links(docs, materialised(pairs, "further-links"), doc_id, text, width, threshold)
+    return components(linked.toDF("a", "b").unionByName(more))
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -298,15 +338,13 @@ def near_duplicates(
     folder = fresh_work_dir(spark, "signatures")
     signatures(docs, doc_id, text, width, trees).write.parquet(folder)
     signed = spark.read.parquet(folder)
-    reps = (
+    reps = materialised(
         signed.filter("n > 0 and id is not null")
         .groupBy("digest", "n")
-        .agg(F.min("id").alias("id"), F.min_by("paths", "id").alias("paths"), F.min_by("sketch", "id").alias("sketch"))
+        .agg(F.min("id").alias("id"), F.min_by("paths", "id").alias("paths"), F.min_by("sketch", "id").alias("sketch")),
+        "distinct-sets",
     )
-    pair_folder = fresh_work_dir(spark, "candidate-links")
-    candidate_links(reps, trees, threshold).write.parquet(pair_folder)
-    links = confirmed_links(docs, spark.read.parquet(pair_folder), doc_id, text, width, threshold)
-    linked = components(links)
+    linked = linked_ids(docs, reps, doc_id, text, width, trees, threshold)
     same = signed.filter("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"))
     same = same.join(linked, F.col("first") == F.col("id"), "left").select(
         "digest", "n", F.coalesce("component_id", "first").alias("component_id")

@@ -88,6 +88,26 @@ def test_a_link_to_any_member_of_a_group_is_found():
     assert {(0, x) for x in range(1, 99)} <= set(links) and (99, 98) in links
 
 
+def near_groups(spark, sets: list[set[str]]) -> dict[int, tuple[int, int]]:
+    docs = spark.createDataFrame([(i, " ".join(sorted(x))) for i, x in enumerate(sets)], "doc_id bigint, text string")
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs.repartition(4), width=1).collect()}
+
+
+def test_a_failed_link_leaves_no_row_of_a_large_node_out(spark):
+    # Made-up word sets: in each group 80 near copies, and rows just above or below the threshold to them and to each other.
+    pick, want, sets = random.Random(3), {}, []
+    for g in range(3):
+        base, own = [f"g{g}w{i}" for i in range(200)], []
+        for i in range(140):
+            cut = 1 if i < 80 else pick.randrange(22, 27)
+            own.append(set(pick.sample(base, 200 - cut)) | {f"g{g}r{i}n{j}" for j in range(cut)})
+        start = len(sets)
+        found = brute_components({i: " ".join(x) for i, x in enumerate(own)}, 1)
+        want |= {start + i: (n, start + first) for i, (n, first) in found.items()}
+        sets += own
+    assert near_groups(spark, sets) == want
+
+
 def test_near_duplicates_of_odd_rows(documents, no_documents):
     rows = near_duplicates(documents, width=2).collect()
     assert len(rows) == len(TEXTS)
