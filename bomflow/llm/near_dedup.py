@@ -35,7 +35,8 @@ FIRST_DEPTH = 3
 SMALL_NODE = 64
 SKETCH = 128
 
-# At the depth that nodes usually reach, a pair at the threshold is missed at most so often.
+# A pair at the threshold is missed at most so often. The first trees are enough for nodes that end
+# at the usual depth; rows of deeper ones take part in further trees.
 MISSED = 0.005
 USUAL_DEPTH = 4
 
@@ -49,9 +50,9 @@ _FOLD = np.frombuffer(
 )
 
 
-def n_trees(threshold: float) -> int:
-    """Trees needed so that a pair at the threshold shares a node of the usual depth in one of them."""
-    return max(1, math.ceil(math.log(MISSED) / math.log(1 - threshold**USUAL_DEPTH)))
+def n_trees(threshold: float, depth: int = USUAL_DEPTH) -> int:
+    """Trees needed so that a pair at the threshold shares a node of the given depth in one of them."""
+    return max(1, math.ceil(math.log(MISSED) / math.log(1 - threshold**depth)))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -105,9 +106,14 @@ def _minwise(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
-def signatures(docs: DataFrame, doc_id: str, text: str, width: int, trees: int) -> DataFrame:
-    """(id, n, digest, paths, sketch): set size, set identity, each tree's path, and a sketch to estimate similarities."""
-    factors = np.random.default_rng(7).integers(0, 1 << 63, trees * DEPTH + SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
+def signatures(docs: DataFrame, doc_id: str, text: str, width: int, threshold: float) -> DataFrame:
+    """(id, n, digest, paths, sketch): set size, set identity, the first trees' paths, and a sketch to estimate similarities.
+
+    The sketch is long enough to hold the further trees' paths too.
+    """
+    trees = n_trees(threshold)
+    size = max(SKETCH, (n_trees(threshold, DEPTH) - trees) * DEPTH)
+    factors = np.random.default_rng(7).integers(0, 1 << 63, trees * DEPTH + size, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +123,7 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int, trees: int)
                 order = np.arange(1, len(values) + 1, dtype=np.uint64)
                 digest.append(np.stack([values.sum(), _mixed(values * order).sum()]).astype("<u8").tobytes())
                 least = _minwise(values, factors)
-                paths.append(least[: trees * DEPTH].astype(">u4").tobytes())
+                paths.append(least[: trees * DEPTH].astype(np.uint8).tobytes())
                 sketch.append(least[trees * DEPTH :].astype(np.uint8).tobytes())
             columns = [batch.column(0), pa.array(n, pa.int64()), *(pa.array(x, pa.binary()) for x in (digest, paths, sketch))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n", "digest", "paths", "sketch"])
@@ -194,6 +200,7 @@ def node_links(
 ) -> list[tuple[int, int]]:
     """Candidate links (row, row) of rows sorted by tree and path: the trees' recursion over sorted runs.
 
+    A pair of a row with itself tells that its node branched on below the usual depth.
     With the ``group`` that confirmed links have put each row into, the candidates are those of ``links_between_groups``.
     """
     found: list[tuple[int, int]] = []
@@ -213,6 +220,8 @@ def node_links(
             elif depth == DEPTH:
                 links = leader_links(sketch[lo:hi], n[lo:hi], threshold)
             else:
+                if depth == USUAL_DEPTH:
+                    found.extend((row, row) for row in range(lo, hi))
                 inner = np.concatenate([[lo], np.flatnonzero(same[lo : hi - 1] <= depth) + lo + 1, [hi]])
                 nodes.extend((int(a), int(b), depth + 1) for a, b in zip(inner[:-1], inner[1:], strict=True) if b - a > 1)
                 continue
@@ -220,8 +229,8 @@ def node_links(
     return found
 
 
-def candidate_links(reps: DataFrame, trees: int, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a small node of a tree and look similar.
+def candidate_links(reps: DataFrame, trees: range, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b), a < b, that share a small node of a tree and look similar, and (a, a) for rows of deep nodes.
 
     Where ``reps`` has a column ``component_id``, they are all such pairs between two components.
     """
@@ -236,17 +245,16 @@ def candidate_links(reps: DataFrame, trees: int, threshold: float) -> DataFrame:
         ids = table["id"].to_numpy()
         group = table["component_id"].to_numpy() if grouped else None
         sketch = binary("sketch", np.uint8)
-        pairs = node_links(table["tree"].to_numpy(), binary("path", ">u4"), sketch, table["n"].to_numpy(), threshold, group)
+        pairs = node_links(table["tree"].to_numpy(), binary("path", np.uint8), sketch, table["n"].to_numpy(), threshold, group)
         if pairs:
             ends = np.unique(np.sort(ids[np.array(pairs)], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    size = DEPTH * 4
-    rows = reps.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).select(
-        "tree", F.substring("paths", F.col("tree") * size + 1, F.lit(size)).alias("path"), "id", "n", "sketch", *grouped
+    rows = reps.withColumn("tree", F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1)))).select(
+        "tree", F.substring(F.concat("paths", "sketch"), F.col("tree") * DEPTH + 1, F.lit(DEPTH)).alias("path"), "id", "n", "sketch", *grouped
     )
     ordered = rows.repartitionByRange("tree", "path", "id").sortWithinPartitions("tree", "path", "id")
-    return ordered.mapInArrow(compare, "a bigint, b bigint").filter("a < b").distinct()
+    return ordered.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str, width: int, threshold: float) -> DataFrame:
@@ -310,14 +318,18 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
 
 
-def linked_ids(docs: DataFrame, reps: DataFrame, doc_id: str, text: str, width: int, trees: int, threshold: float) -> DataFrame:
+def linked_ids(docs: DataFrame, reps: DataFrame, doc_id: str, text: str, width: int, threshold: float) -> DataFrame:
     """(id, component_id) of every id with a confirmed link."""
-    tried = materialised(candidate_links(reps, trees, threshold), "candidate-links")
+    usual, every = n_trees(threshold), n_trees(threshold, DEPTH)
+    found = materialised(candidate_links(reps, range(usual), threshold), "candidate-links")
+    deep = reps.join(found.filter("a = b").select(F.col("a").alias("id")), "id", "left_semi")
+    further = candidate_links(deep, range(usual, every), threshold)
+    tried = materialised(found.unionByName(further).filter("a < b").distinct(), "distinct-links")
     linked = components(confirmed_links(docs, tried, doc_id, text, width, threshold))
     # Both rows of a pair that was left out have a candidate link to another row.
     members = tried.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     groups = members.join(linked, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
-    pairs = candidate_links(reps.join(groups, "id"), trees, threshold).join(tried, ["a", "b"], "left_anti")
+    pairs = candidate_links(reps.join(groups, "id"), range(every), threshold).filter("a < b").join(tried, ["a", "b"], "left_anti")
     more = confirmed_links(docs, materialised(pairs, "further-links"), doc_id, text, width, threshold)
     return components(linked.toDF("a", "b").unionByName(more))
 
@@ -334,9 +346,9 @@ def near_duplicates(
     integers; rows that repeat an id count as one document with several texts. Other columns are
     not read. An empty table gives no rows.
     """
-    spark, trees = docs.sparkSession, n_trees(threshold)
+    spark = docs.sparkSession
     folder = fresh_work_dir(spark, "signatures")
-    signatures(docs, doc_id, text, width, trees).write.parquet(folder)
+    signatures(docs, doc_id, text, width, threshold).write.parquet(folder)
     signed = spark.read.parquet(folder)
     reps = materialised(
         signed.filter("n > 0 and id is not null")
@@ -344,7 +356,7 @@ def near_duplicates(
         .agg(F.min("id").alias("id"), F.min_by("paths", "id").alias("paths"), F.min_by("sketch", "id").alias("sketch")),
         "distinct-sets",
     )
-    linked = linked_ids(docs, reps, doc_id, text, width, trees, threshold)
+    linked = linked_ids(docs, reps, doc_id, text, width, threshold)
     same = signed.filter("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"))
     same = same.join(linked, F.col("first") == F.col("id"), "left").select(
         "digest", "n", F.coalesce("component_id", "first").alias("component_id")

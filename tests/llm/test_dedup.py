@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bomflow.llm.exact_dedup import exact_duplicates
-from bomflow.llm.near_dedup import exhaustive_links, leader_links, near_duplicates
+from bomflow.llm.near_dedup import DEPTH, MISSED, exhaustive_links, leader_links, n_trees, near_duplicates, node_links
 from bomflow.llm.sharding import assign_shards, slot_owners
 
 from .conftest import TEXTS
@@ -108,6 +108,14 @@ def test_a_failed_link_leaves_no_row_of_a_large_node_out(spark):
     assert near_groups(spark, sets) == want
 
 
+def test_rows_of_deep_nodes_are_told():
+    path = np.zeros((70, DEPTH), np.uint8)
+    path[65:, 3] = range(1, 6)
+    links = node_links(np.zeros(70, int), path, np.zeros((70, 128), np.uint8), np.full(70, 50), 0.8)
+    assert {a for a, b in links if a == b} == set(range(65))
+    assert (1 - 0.8**DEPTH) ** n_trees(0.8, DEPTH) <= MISSED
+
+
 def test_near_duplicates_of_odd_rows(documents, no_documents):
     rows = near_duplicates(documents, width=2).collect()
     assert len(rows) == len(TEXTS)
