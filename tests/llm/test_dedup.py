@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bomflow.llm.exact_dedup import exact_duplicates
-from bomflow.llm.near_dedup import DEPTH, MISSED, exhaustive_links, leader_links, n_trees, near_duplicates, node_links
+from bomflow.llm.near_dedup import DEPTH, MISSED, exhaustive_links, leader_links, links_between_groups, n_trees, near_duplicates, node_links
 from bomflow.llm.sharding import assign_shards, slot_owners
 
 from .conftest import TEXTS
@@ -116,6 +116,17 @@ def test_rows_of_deep_nodes_are_told():
     assert (1 - 0.8**DEPTH) ** n_trees(0.8, DEPTH) <= MISSED
 
 
+def test_a_pair_left_out_for_a_failed_link_is_tried():
+    # 0-1 looks sure but fails; 0-2 was left out for it.
+    near = np.array([[1, 0.88, 0.81], [0.88, 1, 0.9], [0.81, 0.9, 1]])
+    assert exhaustive_links(near, 0.8) == [(1, 2), (0, 1)]
+    sketch = np.zeros((3, 100), np.uint8)
+    sketch[0, :12] = 1
+    sketch[2, 12:19] = 1
+    links = links_between_groups(sketch, np.full(3, 50), np.array([0, 1, 1]), 0.8)
+    assert {tuple(sorted(x)) for x in links} == {(0, 1), (0, 2)}
+
+
 def test_near_duplicates_of_odd_rows(documents, no_documents):
     rows = near_duplicates(documents, width=2).collect()
     assert len(rows) == len(TEXTS)
