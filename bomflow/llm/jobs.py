@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomflow.llm import ann, bpe, chat, exact_dedup, grammar, lattice_lm, near_dedup, packing, quality, sharding
+from bomflow.llm import ann, bpe, chat, divergence, exact_dedup, grammar, lattice_lm, mixing, near_dedup, packing, quality, sharding
+from bomflow.operators.relational import add_row_index
 from bomflow.session import fresh_work_dir
 
 # The id written after every document.
@@ -21,6 +22,10 @@ QUALITY_CUT = 0.3
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
+# The sources' weights in the training mix, in turn, and the mix's size as a share of the corpus.
+MIX_WEIGHTS = [3, 1, 2]
+MIX_SHARE = 1.5
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a tokenizer file."""
@@ -112,3 +117,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_length", "step_id"
     )
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of 1.5 times the corpus takes of each document; the sources weigh 3, 1 and 2 in turn, by name, and at most count double."""
+    docs = _table(spark, folder, "documents")
+    named = docs.select("source", F.col("source").isNull().alias("unnamed")).distinct()
+    turn = F.element_at(F.array(*map(F.lit, MIX_WEIGHTS)), (F.col("turn") % len(MIX_WEIGHTS) + 1).cast("int"))
+    weights = add_row_index(named, ["unnamed", "source"], "turn").select("source", turn.alias("weight"))
+    mixed = mixing.mix_sources(docs, weights, share=MIX_SHARE, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
