@@ -7,12 +7,13 @@ a pair at the threshold is missed with a probability below the target. A tree is
 table of paths, in which every node is a run of neighbouring rows, so a node of any size is spread
 over as many tasks as it needs. Candidate links are confirmed on the full shingle sets.
 
-Documents with the same shingle set take part once. A node that no branching divides holds near
-copies of each other: its members are linked to leaders, and the leaders to each other's members,
-rather than in pairs.
+Documents with the same shingle set take part once. The first links are chosen by estimates, at
+most one for every row of a node, so that they grow with the rows and not with their pairs.
 
-These first links are chosen by estimates. Once they are confirmed, every other pair that may be
-similar is compared too, unless confirmed links already join its two documents.
+Once they are confirmed, most groups hold together. What is left are pairs that may be similar but
+lie in different groups. They are never listed: every row that has such a pair in a node goes there
+with its full shingle set, which is compared with all others inside the task, and only links that
+join two groups come back. Large nodes are cut into blocks, and every two blocks meet in a task.
 """
 
 from __future__ import annotations
@@ -42,7 +43,9 @@ USUAL_DEPTH = 4
 
 # Sketches estimate a similarity with a standard error below 0.04; links are confirmed on full sets.
 MARGIN = 0.1
-SURE = 0.07
+
+# Shingles of a block: full sets of about 8 MB.
+BLOCK_SHINGLES = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.frombuffer(
@@ -140,132 +143,199 @@ def _similar(sketch: np.ndarray, n: np.ndarray, one: np.ndarray, others: np.ndar
 
 
 def exhaustive_links(near: np.ndarray, threshold: float) -> list[tuple[int, int]]:
-    """Candidate links of a small node, from the similarities of all its pairs.
-
-    The surest links come first. Once they hold a group together, its other pairs are left to
-    ``links_between_groups``.
-    """
+    """First links of a small node from the similarities of all its pairs: the surest that hold its groups together."""
     a, b = np.nonzero(np.triu(near >= threshold - MARGIN, 1))
     order = np.argsort(-near[a, b], kind="stable")
-    sure = (near[a, b] >= threshold + SURE)[order].tolist()
-    group, found = list(range(len(near))), []
-    for x, y, certain in zip(a[order].tolist(), b[order].tolist(), sure, strict=True):
+    group, found = np.arange(len(near)), []
+    for x, y in zip(a[order].tolist(), b[order].tolist(), strict=True):
         if group[x] != group[y]:
             found.append((x, y))
-            if certain:
-                gone = group[y]
-                group = [group[x] if g == gone else g for g in group]
+            group[group == group[y]] = group[x]
     return found
 
 
 def leader_links(sketch: np.ndarray, n: np.ndarray, threshold: float) -> list[tuple[int, int]]:
-    """Candidate links of a node that branching did not divide: each row to a leader, and each leader to the rows before it.
-
-    Of the rows that an earlier leader took, the most similar one is the candidate, so the links grow
-    with the rows and not with their pairs. The other pairs are left to ``links_between_groups``.
-    """
-    rows, owner, found = np.arange(len(n)), np.full(len(n), -1), []
-    free = rows
-    while len(free):
-        leader = int(free[0])
-        near = _similar(sketch, n, leader, rows, threshold)
-        near[leader] = 0
-        maybe = np.flatnonzero(near >= threshold - MARGIN)
-        taken = maybe[owner[maybe] >= 0]
-        taken = taken[np.argsort(-near[taken], kind="stable")]
-        best = taken[np.unique(owner[taken], return_index=True)[1]]
-        found.extend((leader, x) for x in [*maybe[owner[maybe] < 0].tolist(), *best.tolist()])
-        owner[leader] = leader
-        owner[free[near[free] >= threshold]] = leader
-        free = free[owner[free] < 0]
+    """First links of a node that branching did not divide: each row to the first leader that it resembles."""
+    free, found = np.arange(len(n)), []
+    while len(free) > 1:
+        near = _similar(sketch, n, free[0], free[1:], threshold) >= threshold - MARGIN
+        found.extend((int(free[0]), x) for x in free[1:][near].tolist())
+        free = free[1:][~near]
     return found
 
 
-def links_between_groups(sketch: np.ndarray, n: np.ndarray, group: np.ndarray, threshold: float) -> list[tuple[int, int]]:
-    """All pairs of a node that may be similar and whose rows are in different groups."""
+def unsettled_rows(sketch: np.ndarray, n: np.ndarray, group: np.ndarray, threshold: float) -> np.ndarray:
+    """Number the rows that may be similar to a row of another group, equally where such pairs connect them; -1 for all others."""
     _, index, sizes = np.unique(group, return_inverse=True, return_counts=True)
-    order, found = np.lexsort([index, -sizes[index]]), []
+    order, label = np.lexsort([index, -sizes[index]]), np.full(len(n), -1)
     ordered = index[order]
     starts = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(order)]])
     for start, end in zip(starts[1:-1].tolist(), starts[2:].tolist(), strict=True):
         before = order[:start]
         for row in order[start:end].tolist():
-            near = _similar(sketch, n, row, before, threshold)
-            found.extend((row, x) for x in before[near >= threshold - MARGIN].tolist())
-    return found
+            met = before[_similar(sketch, n, row, before, threshold) >= threshold - MARGIN]
+            if len(met):
+                joined = np.unique(label[met])
+                label[np.isin(label, joined[joined >= 0])] = row
+                label[met] = label[row] = row
+    return label
 
 
-def node_links(
-    tree: np.ndarray, path: np.ndarray, sketch: np.ndarray, n: np.ndarray, threshold: float, group: np.ndarray | None = None
-) -> list[tuple[int, int]]:
-    """Candidate links (row, row) of rows sorted by tree and path: the trees' recursion over sorted runs.
+def tree_nodes(tree: np.ndarray, path: np.ndarray) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
+    """The nodes (from, to, depth) in which rows sorted by tree and path end up together, and the runs that branched on below the usual depth.
 
-    A pair of a row with itself tells that its node branched on below the usual depth.
-    With the ``group`` that confirmed links have put each row into, the candidates are those of ``links_between_groups``.
+    This is the trees' recursion over sorted runs. Rows that end up alone have no node.
     """
-    found: list[tuple[int, int]] = []
+    ends: list[tuple[int, int, int]] = []
+    deep: list[tuple[int, int]] = []
     if len(tree) < 2:
-        return found
+        return ends, deep
     same = np.cumprod(np.concatenate([(tree[1:] == tree[:-1])[:, None], path[1:] == path[:-1]], 1), 1).sum(1) - 1
     cuts = np.concatenate([[0], np.flatnonzero(same < FIRST_DEPTH) + 1, [len(tree)]])
     for k in np.flatnonzero(np.diff(cuts) > 1):
         nodes = [(int(cuts[k]), int(cuts[k + 1]), FIRST_DEPTH)]
         while nodes:
             lo, hi, depth = nodes.pop()
-            if group is not None and (hi - lo <= SMALL_NODE or depth == DEPTH):
-                links = links_between_groups(sketch[lo:hi], n[lo:hi], group[lo:hi], threshold)
-            elif hi - lo <= SMALL_NODE:
-                rows = np.arange(lo, hi)
-                links = exhaustive_links(_similar(sketch, n, rows[:, None], rows, threshold), threshold)
-            elif depth == DEPTH:
-                links = leader_links(sketch[lo:hi], n[lo:hi], threshold)
-            else:
-                if depth == USUAL_DEPTH:
-                    found.extend((row, row) for row in range(lo, hi))
-                inner = np.concatenate([[lo], np.flatnonzero(same[lo : hi - 1] <= depth) + lo + 1, [hi]])
-                nodes.extend((int(a), int(b), depth + 1) for a, b in zip(inner[:-1], inner[1:], strict=True) if b - a > 1)
+            if hi - lo <= SMALL_NODE or depth == DEPTH:
+                ends.append((lo, hi, depth))
                 continue
-            found.extend((lo + a, lo + b) for a, b in links)
-    return found
+            if depth == USUAL_DEPTH:
+                deep.append((lo, hi))
+            inner = np.concatenate([[lo], np.flatnonzero(same[lo : hi - 1] <= depth) + lo + 1, [hi]])
+            nodes.extend((int(a), int(b), depth + 1) for a, b in zip(inner[:-1], inner[1:], strict=True) if b - a > 1)
+    return ends, deep
 
 
-def candidate_links(reps: DataFrame, trees: range, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a small node of a tree and look similar, and (a, a) for rows of deep nodes.
+def _tree_rows(reps: DataFrame, trees: range, *columns: str) -> DataFrame:
+    """Every row once per tree with its path there, in the order of the trees' nodes."""
+    rows = reps.withColumn("tree", F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1)))).select(
+        "tree", F.substring(F.concat("paths", "sketch"), F.col("tree") * DEPTH + 1, F.lit(DEPTH)).alias("path"), "id", "n", "sketch", *columns
+    )
+    return rows.repartitionByRange("tree", "path", "id").sortWithinPartitions("tree", "path", "id")
 
-    Where ``reps`` has a column ``component_id``, they are all such pairs between two components.
-    """
-    grouped = [c for c in reps.columns if c == "component_id"]
+
+def _columns(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    """All rows of a partition as arrays, binary values as rows of bytes; without rows, no columns."""
+    rows = [b for b in batches if b.num_rows]
+    table = pa.Table.from_batches(rows).combine_chunks() if rows else pa.table({})
+    flat = lambda c: np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), -1) if pa.types.is_binary(c.type) else c.to_numpy()
+    return {name: flat(table[name]) for name in table.column_names}
+
+
+def candidate_links(reps: DataFrame, trees: range, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of rows to link first, and (a, a) for rows of deep nodes."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if not rows:
+        if not (rows := _columns(batches)):
             return
-        table = pa.Table.from_batches(rows).combine_chunks()
-        binary = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind).reshape(len(table), -1)
-        ids = table["id"].to_numpy()
-        group = table["component_id"].to_numpy() if grouped else None
-        sketch = binary("sketch", np.uint8)
-        pairs = node_links(table["tree"].to_numpy(), binary("path", np.uint8), sketch, table["n"].to_numpy(), threshold, group)
+        n, sketch, pairs = rows["n"], rows["sketch"], []
+        nodes, deep = tree_nodes(rows["tree"], rows["path"])
+        for lo, hi, _ in nodes:
+            if hi - lo <= SMALL_NODE:
+                each = np.arange(lo, hi)
+                links = exhaustive_links(_similar(sketch, n, each[:, None], each, threshold), threshold)
+            else:
+                links = leader_links(sketch[lo:hi], n[lo:hi], threshold)
+            pairs.extend((lo + a, lo + b) for a, b in links)
+        pairs.extend((row, row) for lo, hi in deep for row in range(lo, hi))
         if pairs:
-            ends = np.unique(np.sort(ids[np.array(pairs)], 1), axis=0)
+            ends = np.unique(np.sort(rows["id"][np.array(pairs)], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    rows = reps.withColumn("tree", F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1)))).select(
-        "tree", F.substring(F.concat("paths", "sketch"), F.col("tree") * DEPTH + 1, F.lit(DEPTH)).alias("path"), "id", "n", "sketch", *grouped
+    return _tree_rows(reps, trees).mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def unsettled_units(reps: DataFrame, trees: range, threshold: float) -> DataFrame:
+    """(unit, id, n, grp): rows to compare on their full sets, with all that may be similar to them in one unit.
+
+    Rows that meet in several trees in the same company form one unit. Where the partitions cut a
+    node, the rows on both sides form a unit, so that the node is compared whole.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (rows := _columns(batches)):
+            return
+        tree, path, ids, n, group, sketch = (rows[c] for c in ("tree", "path", "id", "n", "component_id", "sketch"))
+        units, members, last = [], [], len(ids) - 1
+        edge = {0: (0, 1), last: (last, last + 1)}
+        for lo, hi, _ in tree_nodes(tree, path)[0]:
+            edge |= {at: (lo, hi) for at in (0, last) if lo <= at < hi}
+            if (group[lo:hi] != group[lo]).any():
+                label = unsettled_rows(sketch[lo:hi], n[lo:hi], group[lo:hi], threshold)
+                for one in np.unique(label[label >= 0]):
+                    own = np.flatnonzero(label == one) + lo
+                    units.append(np.full(len(own), _mixed(ids[own].astype(np.uint64)).sum()))
+                    members.append(own)
+        for at, (lo, hi) in edge.items():
+            prefix = int.from_bytes(path[at, :FIRST_DEPTH].tobytes(), "big") << 8 | int(tree[at])
+            units.append(np.full(hi - lo, _mixed(np.array([prefix], np.uint64))[0]))
+            members.append(np.arange(lo, hi))
+        own = np.concatenate(members)
+        columns = [np.concatenate(units).view(np.int64), ids[own], n[own], group[own]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["unit", "id", "n", "grp"])
+
+    return _tree_rows(reps, trees, "component_id").mapInArrow(choose, "unit bigint, id bigint, n bigint, grp bigint").distinct()
+
+
+def unit_blocks(rows: DataFrame) -> DataFrame:
+    """(unit, lo, hi, id, grp): the rows of ``unsettled_units`` in blocks lo and hi of their unit, which are to be compared.
+
+    The rows of a unit's largest group are settled among themselves. Their blocks meet those of the
+    other rows only, and units with a single group are left out.
+    """
+    sizes = rows.groupBy("unit", "grp").agg(F.sum("n").alias("n"))
+    sizes = sizes.groupBy("unit").agg(F.max(F.struct("n", "grp")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"))
+    blocks = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
+    sizes = sizes.filter("groups > 1").select(
+        "unit", F.col("main.grp").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("others"), blocks(F.col("main.n")).alias("mains")
+    )
+    placed = rows.join(sizes, "unit").withColumn("is_main", F.col("grp") == F.col("main"))
+    spread = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    block = F.when(F.col("is_main"), F.col("others") + spread(F.col("mains"))).otherwise(spread(F.col("others")))
+    partners = F.sequence(F.lit(0), F.col("others") - 1 + F.when(F.col("is_main"), 0).otherwise(F.col("mains")))
+    placed = placed.select("unit", "id", "grp", block.alias("block"), F.explode(partners).alias("other")).filter(
+        # Rows of one block meet in the task that also has the first block of the largest group.
+        "block != other"
     )
-    ordered = rows.repartitionByRange("tree", "path", "id").sortWithinPartitions("tree", "path", "id")
-    return ordered.mapInArrow(compare, "a bigint, b bigint").distinct()
+    return placed.select("unit", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"), "id", "grp")
+
+
+def links_between_groups(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Rows of different groups whose sets have a Jaccard similarity of ``percent`` or more; each link joins two groups."""
+    n = np.fromiter(map(len, sets), np.int64, len(sets))
+    names, index, sizes = np.unique(group, return_inverse=True, return_counts=True)
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts, held = np.cumsum(n) - n, np.zeros(shingle.max() + 1, np.int64)
+    joined, found = np.arange(len(names)), []
+    for row in np.flatnonzero(index != sizes.argmax()).tolist():
+        own = shingle[starts[row] : starts[row] + n[row]]
+        held[own] = 1
+        both = np.add.reduceat(held[shingle], starts)
+        held[own] = 0
+        for other in np.flatnonzero((100 * both >= percent * (n + n[row] - both)) & (joined[index] != joined[index[row]])).tolist():
+            if joined[index[other]] != joined[index[row]]:
+                found.append((row, other))
+                joined[joined == joined[index[other]]] = joined[index[row]]
+    return found
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str, width: int, threshold: float) -> DataFrame:
-    """The pairs whose full shingle sets have a Jaccard similarity of at least ``threshold``."""
-    spark = docs.sparkSession
+def full_sets(docs: DataFrame, ids: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
+    """(id, shingles) of the documents whose id is in ``ids``, written to the work folder."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = pa.array([v.tobytes() for v in shingle_sets(batch.column(1), width)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), values], ["id", "shingles"])
 
+    # The ids are written first, so that Spark knows their size: while they are few, the texts need no shuffle.
+    chosen = materialised(ids.select("id").distinct(), "linked-ids")
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).join(chosen, "id", "left_semi")
+    return materialised(rows.mapInArrow(sets, "id bigint, shingles binary"), "shingle-sets")
+
+
+def confirmed_links(sets: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose full shingle sets have a Jaccard similarity of at least ``threshold``."""
+
     @F.arrow_udf("bigint")
     def shared(left: pa.Array, right: pa.Array) -> pa.Array:
         read = lambda v: np.frombuffer(v, np.uint64)
@@ -273,22 +343,38 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str, w
             [len(np.intersect1d(read(x), read(y), True)) for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.int64()
         )
 
-    # Written first, so that Spark knows its size: while the ids are few, the texts need no shuffle.
-    members = fresh_work_dir(spark, "linked-ids")
-    pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().write.parquet(members)
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).join(
-        spark.read.parquet(members), "id", "left_semi"
-    )
-    folder = fresh_work_dir(spark, "shingle-sets")
-    rows.mapInArrow(sets, "id bigint, shingles binary").write.parquet(folder)
-    full = spark.read.parquet(folder)
-    both = pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
+    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     size = (F.length("left") + F.length("right")) / 8
     both = both.select("a", "b", size.cast("long").alias("total"), shared("left", "right").alias("both"))
     percent = round(100 * threshold)
     return both.filter(F.col("both") * 100 >= (F.col("total") - F.col("both")) * percent).select("a", "b")
 
 
+def joining_links(sets: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): confirmed links that join two groups, from comparing the full sets of every two blocks inside a task."""
+    percent = round(100 * threshold)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links() -> pa.RecordBatch:
+            pairs = links_between_groups([np.frombuffer(s, np.uint64) for s in sets_], np.array(groups), percent) if len(ids) > 1 else []
+            ends = np.array(ids)[np.array(pairs, np.int64).reshape(-1, 2)]
+            return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+        key, ids, groups, sets_ = None, [0], [0], [b""]
+        for batch in batches:
+            for *at, row_id, group, values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if at != key:
+                    yield links()
+                    key, ids, groups, sets_ = at, [], [], []
+                ids.append(row_id)
+                groups.append(group)
+                sets_.append(values)
+        yield links()
+
+    rows = blocks.join(sets, "id").select("unit", "lo", "hi", "id", "grp", "shingles")
+    return rows.repartition("unit", "lo", "hi").sortWithinPartitions("unit", "lo", "hi").mapInArrow(compare, "a bigint, b bigint")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component_id) of every linked id: the smallest id that links lead to.
 
@@ -324,13 +410,14 @@ def linked_ids(docs: DataFrame, reps: DataFrame, doc_id: str, text: str, width:
     found = materialised(candidate_links(reps, range(usual), threshold), "candidate-links")
     deep = reps.join(found.filter("a = b").select(F.col("a").alias("id")), "id", "left_semi")
     further = candidate_links(deep, range(usual, every), threshold)
-    tried = materialised(found.unionByName(further).filter("a < b").distinct(), "distinct-links")
-    linked = components(confirmed_links(docs, tried, doc_id, text, width, threshold))
-    # Both rows of a pair that was left out have a candidate link to another row.
-    members = tried.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    groups = members.join(linked, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
-    pairs = candidate_links(reps.join(groups, "id"), range(every), threshold).filter("a < b").join(tried, ["a", "b"], "left_anti")
-    more = confirmed_links(docs, materialised(pairs, "further-links"), doc_id, text, width, threshold)
+    tried = materialised(found.unionByName(further).distinct(), "distinct-links")
+    # Every row with a pair that may be similar has a first link.
+    ids = tried.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = full_sets(docs, ids, doc_id, text, width)
+    linked = components(confirmed_links(sets, tried.filter("a < b"), threshold))
+    groups = ids.distinct().join(linked, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
+    units = materialised(unsettled_units(reps.join(groups, "id"), range(every), threshold), "unsettled-rows")
+    more = joining_links(sets, unit_blocks(units), threshold)
     return components(linked.toDF("a", "b").unionByName(more))
 
 

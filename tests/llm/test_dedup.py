@@ -11,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bomflow.llm.exact_dedup import exact_duplicates
-from bomflow.llm.near_dedup import DEPTH, MISSED, exhaustive_links, leader_links, links_between_groups, n_trees, near_duplicates, node_links
+from bomflow.llm import near_dedup
+from bomflow.llm.near_dedup import (
+    DEPTH, MISSED, exhaustive_links, leader_links, links_between_groups, n_trees, near_duplicates, tree_nodes, unsettled_rows
+)
 from bomflow.llm.sharding import assign_shards, slot_owners
 
 from .conftest import TEXTS
@@ -73,19 +76,16 @@ def test_near_duplicates_equal_brute_force(spark, width):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, width=width).collect()}
     want = brute_components(texts, width)
     assert got.keys() == want.keys()
-    assert sum(got[d] != want[d] for d in want) <= 1
+    assert got == want
 
 
-def test_a_link_to_any_member_of_a_group_is_found():
-    # Row 3 is close to row 2 only, which the others are sure to be linked with.
+def test_first_links_grow_with_the_rows():
     near = np.array([[1, 0.95, 0.9, 0.6], [0.95, 1, 0.9, 0.6], [0.9, 0.9, 1, 0.8], [0.6, 0.6, 0.8, 1]])
     assert exhaustive_links(near, 0.8) == [(0, 1), (0, 2), (2, 3)]
-    # The same in a node too large for pairs: sketches that agree in the given share of their places.
+    # A node too large for pairs: sketches that agree in the given share of their places.
     sketch = np.zeros((100, 128), np.uint8)
-    sketch[98, :18] = 1
-    sketch[99, :40] = 1
-    links = leader_links(sketch, np.full(100, 50), 0.8)
-    assert {(0, x) for x in range(1, 99)} <= set(links) and (99, 98) in links
+    sketch[99, :60] = 1
+    assert leader_links(sketch, np.full(100, 50), 0.8) == [(0, x) for x in range(1, 99)]
 
 
 def near_groups(spark, sets: list[set[str]]) -> dict[int, tuple[int, int]]:
@@ -108,23 +108,50 @@ def test_a_failed_link_leaves_no_row_of_a_large_node_out(spark):
     assert near_groups(spark, sets) == want
 
 
+def test_texts_just_below_the_threshold_are_compared_in_blocks(spark, monkeypatch):
+    # Made-up word sets: all alike by 0.77 to 0.81, so that few links hold and nearly all pairs have to be compared.
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 9_000)
+    pick = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    sets = [set(pick.sample(base, 150 - (cut := pick.randrange(16, 20)))) | {f"r{i}n{j}" for j in range(cut)} for i in range(600)]
+    want = brute_components({i: " ".join(x) for i, x in enumerate(sets)}, 1)
+    assert len({first for _, first in want.values()}) > 50
+    assert near_groups(spark, sets) == want
+
+
+def test_a_node_cut_by_the_partitions_is_compared_whole(spark):
+    # Made-up word sets, all in one node that lies over many partitions.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        base = [f"w{i}" for i in range(200)]
+        sets = [set(base) - {f"w{i}", f"w{i + 1}"} for i in range(150)]
+        assert {first for _, first in near_groups(spark, sets).values()} == {0}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_rows_of_deep_nodes_are_told():
     path = np.zeros((70, DEPTH), np.uint8)
     path[65:, 3] = range(1, 6)
-    links = node_links(np.zeros(70, int), path, np.zeros((70, 128), np.uint8), np.full(70, 50), 0.8)
-    assert {a for a, b in links if a == b} == set(range(65))
+    nodes, deep = tree_nodes(np.zeros(70, int), path)
+    assert deep == [(0, 65)] and nodes == [(0, 65, DEPTH)]
     assert (1 - 0.8**DEPTH) ** n_trees(0.8, DEPTH) <= MISSED
 
 
-def test_a_pair_left_out_for_a_failed_link_is_tried():
-    # 0-1 looks sure but fails; 0-2 was left out for it.
-    near = np.array([[1, 0.88, 0.81], [0.88, 1, 0.9], [0.81, 0.9, 1]])
-    assert exhaustive_links(near, 0.8) == [(1, 2), (0, 1)]
-    sketch = np.zeros((3, 100), np.uint8)
+def test_rows_that_may_be_linked_with_another_group_are_unsettled():
+    sketch = np.zeros((6, 100), np.uint8)
     sketch[0, :12] = 1
     sketch[2, 12:19] = 1
-    links = links_between_groups(sketch, np.full(3, 50), np.array([0, 1, 1]), 0.8)
-    assert {tuple(sorted(x)) for x in links} == {(0, 1), (0, 2)}
+    sketch[3:, :] = 9
+    label = unsettled_rows(sketch, np.full(6, 50), np.array([0, 1, 1, 5, 5, 5]), 0.8)
+    assert label[0] == label[1] == label[2] >= 0 and set(label[3:]) == {-1}
+
+
+def test_each_confirmed_link_joins_two_groups():
+    sets = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 5, 10, 15, 30, 500)]
+    links = links_between_groups(sets, np.array([7, 7, 8, 9, 10, 11]), 80)
+    assert len(links) == 2 and {x for pair in links for x in pair} <= {0, 1, 2, 3}
 
 
 def test_near_duplicates_of_odd_rows(documents, no_documents):
