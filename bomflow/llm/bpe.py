@@ -27,7 +27,7 @@ from bomflow.llm.chunks import ChunkEncoder, byte_symbols, each_ids
 _NONE = np.iinfo(np.int64).max
 
 # Cells of the largest segment-tree table built at once.
-_CELLS = 1 << 20
+_CELLS = 1 << 18
 
 
 class SegmentTreeBpe:
@@ -177,3 +177,22 @@ def bpe_decode(ids: Column, tokenizer: str) -> Column:
             yield pa.array([model.decode(np.frombuffer(v or b"", "<u4")) for v in values.to_pylist()], pa.string())
 
     return decode(ids)
+
+
+def bpe_round_trip(text: Column, tokenizer: str) -> Column:
+    """A struct of a text's ``ids``, as ``bpe_encode`` returns them, and the text that they are ``decoded`` to.
+
+    Both are done by the same Python worker, which holds the model once.
+    """
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model, encoder = _model(tokenizer)
+        for texts in batches:
+            ids, decoded = [], []
+            for each in each_ids(encoder, texts):
+                ids.append(each.tobytes())
+                decoded.append(model.decode(each))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return both(text)

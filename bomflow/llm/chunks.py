@@ -28,7 +28,7 @@ _VISIBLE[[0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 # Texts are encoded in groups of about this many bytes, so that a worker's memory stays bounded.
 GROUP_BYTES = 8_000_000
 
-# Chunks remembered between groups: two generations of this many.
+# Chunks remembered between groups: at most two generations of this many.
 REMEMBERED = 150_000
 
 
@@ -59,9 +59,9 @@ class ChunkEncoder:
         unknown = [i for i, ids in enumerate(found) if ids is None]
         for i, ids in zip(unknown, self._encode_many([chunks[i] for i in unknown]), strict=True):
             found[i] = ids
-        if len(self._young) > self._remembered:
+        if len(self._young) >= self._remembered:
             self._young, self._old = {}, self._young
-        room = self._remembered * 2 - len(self._young)
+        room = self._remembered - len(self._young)
         self._young.update(zip(chunks[:room], found[:room], strict=True))
         return found
 
@@ -158,7 +158,7 @@ def library_encoder(path: str) -> ChunkEncoder:
                 out[i] = np.array(e.ids, "<u4").tobytes()
         return out
 
-    return ChunkEncoder(encode_many, 2 * REMEMBERED)
+    return ChunkEncoder(encode_many, 3 * REMEMBERED)
 
 
 def each_ids(encoder: ChunkEncoder, texts: pa.Array) -> Iterator[np.ndarray]:

@@ -48,13 +48,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    file = tokenizer_file("word_bpe_49k.json")
-    encoded = _table(spark, folder, "documents").select("doc_id", bpe.bpe_encode(F.col("text"), file).alias("ids"))
-    return encoded.select(
+    coded = bpe.bpe_round_trip(F.col("text"), tokenizer_file("word_bpe_49k.json"))
+    return _table(spark, folder, "documents").select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.bpe_decode(F.col("ids"), file), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -96,8 +95,7 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal the documents over 64 shards by id."""
-    docs = _table(spark, folder, "documents").select("doc_id")
-    return sharding.assign_shards(docs, SHARDS, F.col("doc_id"))
+    return sharding.assign_shards(_table(spark, folder, "documents"), SHARDS, F.col("doc_id"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

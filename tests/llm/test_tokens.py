@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bomflow.llm import grammar
+from bomflow.llm import grammar, jobs
 from bomflow.llm.bpe import bpe_decode, bpe_encode
+from bomflow.llm.chunks import ChunkEncoder
 from bomflow.llm.packing import pack, pack_documents
 
 from .conftest import TEXTS
@@ -30,6 +35,30 @@ def test_segment_tree_equals_library(spark, documents, tokenizers_dir):
         assert row.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_round_trip_of_a_table(spark, data_dir, tokenizers_dir):
+    folder, path = os.path.join(data_dir, "sf0.001"), f"{tokenizers_dir}/word_bpe_49k.json"
+    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    library, ids = Tokenizer.from_file(path), library_ids(path, list(texts.values()))
+    digest = lambda b: hashlib.sha256(b).hexdigest()
+    want = {
+        (doc, len(i), digest(np.array(i, "<u4").tobytes()), digest(library.decode(i, skip_special_tokens=False).encode()))
+        for doc, i in zip(texts, ids, strict=True)
+    }
+    assert set(map(tuple, jobs.bpe_round_trip(spark, folder).collect())) == want
+
+
+def test_remembered_chunks_are_bounded():
+    encoder = ChunkEncoder(lambda chunks: [b"1234"] * len(chunks), remembered=50)
+    for i in range(30):
+        ids, _ = encoder.encode(pa.array([" ".join(f"w{i * 7 + j}" for j in range(70))]))
+        assert len(ids) == 70 and len(encoder._young) <= 50 and len(encoder._old) <= 50
+
+
+def test_null_ids_decode_to_nothing(spark, tokenizers_dir):
+    rows = spark.createDataFrame([(None,), (b"",)], "ids binary").select(bpe_decode(F.col("ids"), f"{tokenizers_dir}/word_bpe_49k.json"))
+    assert [r[0] for r in rows.collect()] == ["", ""]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=200), st.lists(st.integers(0, 200), max_size=5))
 def test_grammar_expands_to_its_input(ids, cuts):
