@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomflow.operators import extraction, graph, hierarchy, history, learning, quality, sketches, text_analysis
+from bomflow.operators import configurations, extraction, graph, hierarchy, history, learning, quality, sketches, text_analysis
 from bomflow.operators.relational import join_by_position, add_row_index
 from bomflow.plans import parts as parts_plan
 from bomflow.plans import reports
@@ -34,6 +34,7 @@ AS_OF = "2024-01-01 00:00:00"
 MAX_AGE_DAYS = 90
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
+CONFIGURATION = {"ENG": "E42", "MKT": "EU", "DRV": "LHD"}
 
 
 def extract_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,6 +352,16 @@ def config_expression_terms(spark: SparkSession, folder: str) -> DataFrame:
     return text_analysis.config_expression_terms(nodes_of(spark, folder))
 
 
+def bom_for_configuration(spark: SparkSession, folder: str) -> DataFrame:
+    """Which nodes belong to the vehicle that CONFIGURATION describes, which do not, and which it leaves open."""
+    return configurations.configured_nodes(nodes_of(spark, folder), CONFIGURATION)
+
+
+def unbuildable_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes whose configuration texts contradict themselves, so that no vehicle can contain them."""
+    return configurations.unbuildable_nodes(nodes_of(spark, folder))
+
+
 # --- the part-id graph ---------------------------------------------------------------------------
 
 
