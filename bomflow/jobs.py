@@ -19,8 +19,10 @@ from bomflow.operators import configurations, extraction, graph, hierarchy, hist
 from bomflow.operators.relational import join_by_position, add_row_index
 from bomflow.plans import parts as parts_plan
 from bomflow.plans import reports
+from bomflow.plans.backfill import backfilled_history
+from bomflow.plans.load import LoadTargets, load_extract_lines
 from bomflow.plans.perimeter import perimeter
-from bomflow.schemas import EXTRACT_COLUMNS, PARTS_COLUMNS, PATH, PERIMETER_SCHEMA
+from bomflow.schemas import EXTRACT_COLUMNS, PARTS_COLUMNS, PARTS_SCHEMA, PATH, PERIMETER_SCHEMA
 from bomflow.session import fresh_work_dir
 from bomflow.sinks import catalog, files, index
 from bomflow.sinks.publish import PartsTargets, PerimeterTargets, publish_parts, publish_perimeter
@@ -588,10 +590,31 @@ def output_table_registration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parts_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-parts table after merging this run's batch by id, written in place of the target."""
-    base = fresh_work_dir(spark, "upsert")
-    target = f"{base}/current_parts"
-    history.history_latest(history_table(spark, folder)).write.mode("overwrite").orc(target)
+    """Current-parts table after merging this run's batch by id, in place of the target."""
+    base, table = fresh_work_dir(spark, "upsert"), _table_name("current_parts")
+    history.history_latest(history_table(spark, folder)).write.orc(f"{base}/first")
+    catalog.register_table(spark, table, PARTS_SCHEMA, f"{base}/first")
     batch = parts_plan.parts_table(extract_table(spark, folder), RUN_TS)
-    history.merge_into(spark, batch, target)
-    return spark.read.orc(target)
+    catalog.replace_rows(spark, table, history.upsert_by_id(spark.table(table), batch), base)
+    return spark.table(table)
+
+
+def parts_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The history as if today's parts job had run at every past run time, written apart from the existing one."""
+    target = f"{fresh_work_dir(spark, 'backfill')}/parts_history"
+    backfilled_history(extract_table(spark, folder), history_table(spark, folder)).write.orc(target)
+    return spark.read.schema(PARTS_SCHEMA).orc(target)
+
+
+def load_targets(spark: SparkSession, folder: str) -> LoadTargets:
+    """Fresh targets for a load, over a catalog table that holds the extract."""
+    base, table = fresh_work_dir(spark, "extract-load"), _table_name("bom_extract")
+    spark.catalog.createTable(table, f"{folder.rstrip('/')}/bom_extract.parquet", "parquet")
+    return LoadTargets(table, f"{base}/versions", f"{base}/bad_lines", f"{base}/bad_times")
+
+
+def extract_load_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract table after the delimited files were loaded into it, run by run."""
+    targets = load_targets(spark, folder)
+    load_extract_lines(spark, lines_table(spark, folder), targets)
+    return spark.table(targets.table)

@@ -151,7 +151,7 @@ def ancestor_presence(nodes: DataFrame) -> DataFrame:
     return ancestor_exists(paths_per_ancestor(nodes), nodes).select("ref_key", "has_node", "n_paths")
 
 
-def _parent_ancestors(parents: DataFrame, sep: str, width: int) -> DataFrame:
+def parent_ancestors(parents: DataFrame, sep: str = PATH_SEP, width: int = KEY_WIDTH) -> DataFrame:
     """(parent key, distance, ref_key) for every segment of each distinct parent path, nearest first."""
     segs = F.split(F.col("_parent"), "\\" + sep if not sep.isalnum() else sep, -1)
     # The outer form infers no filter on the parent path, so nothing is pushed below the node
@@ -178,31 +178,46 @@ def resolve_parent_paths(
     """
     if on_missing not in ("stop", "skip"):
         raise ValueError("on_missing must be 'stop' or 'skip'")
-    ancestors = _parent_ancestors(parents, sep, width)
+    ancestors = parent_ancestors(parents, sep, width)
     codes = lookup.select(F.col(REF_ID).alias("ref_key"), F.col(CODE).alias("_code"), F.lit(True).alias("_matched"))
     # Root ids sit on every path; adaptive execution splits the partitions that they fill.
     marked = ancestors.join(codes, "ref_key", "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     valid = matched & is_valid_code(F.col("_code"))
     deciding = valid | (~matched) if on_missing == "stop" else valid
-    # The nearest deciding ancestor per parent.  A parent has one ancestor per distance, so the
-    # decision is packed into one long -- the distance, then a flag set for 'missing', then the two
-    # ASCII characters of a valid code -- and the nearest is a plain ``min``, which Spark
-    # hash-aggregates (partially, before the shuffle) instead of sorting the exploded ancestors.
-    code = F.col("_code")
-    packed = F.col("distance").cast("long") * F.lit(1 << 15) + F.when(
+    nearest = marked.filter(deciding).groupBy(*PARENT_KEY).agg(
+        F.min(packed_decision(F.col("distance"), valid, F.col("_code"))).alias("_p")
+    )
+    return nearest.select(*PARENT_KEY, *decision_columns(F.col("_p")))
+
+
+def packed_decision(distance: Column, valid: Column, code: Column) -> Column:
+    """A deciding ancestor as one long, so that the nearest of several is a plain ``min``.
+
+    It holds the distance, then a flag set for 'missing', then the two ASCII characters of a valid
+    code. Spark hash-aggregates such a ``min`` (partially, before the shuffle) instead of sorting the
+    exploded ancestors. A parent has one ancestor per distance.
+    """
+    return distance.cast("long") * F.lit(1 << 15) + F.when(
         valid, F.ascii(F.substring(code, 1, 1)) * 128 + F.ascii(F.substring(code, 2, 1))
     ).otherwise(F.lit(1 << 14))
-    nearest = marked.filter(deciding).groupBy(*PARENT_KEY).agg(F.min(packed).alias("_p"))
-    p = F.col("_p")
-    found = F.shiftright(p, 14).bitwiseAND(F.lit(1)) == 0
-    chars = F.concat(F.char(F.shiftright(p, 7).bitwiseAND(F.lit(127))), F.char(p.bitwiseAND(F.lit(127))))
-    return nearest.select(
-        *PARENT_KEY,
+
+
+def decision_columns(packed: Column) -> list[Column]:
+    """The value, distance and status that a packed decision stands for."""
+    found = F.shiftright(packed, 14).bitwiseAND(F.lit(1)) == 0
+    chars = F.concat(F.char(F.shiftright(packed, 7).bitwiseAND(F.lit(127))), F.char(packed.bitwiseAND(F.lit(127))))
+    return [
         F.when(found, normalize_code(chars)).otherwise(F.lit("0")).alias("value"),
-        F.shiftright(p, 15).cast("int").alias("distance"),
+        F.shiftright(packed, 15).cast("int").alias("distance"),
         F.when(found, F.lit(FOUND)).otherwise(F.lit(MISSING)).alias("status"),
-    )
+    ]
+
+
+def with_parent_key(nodes: DataFrame, sep: str = PATH_SEP) -> DataFrame:
+    """``nodes`` with the PARENT_KEY columns of each path."""
+    parent = parent_path(F.col(PATH), sep)
+    return nodes.withColumn("_has_parent", parent.isNotNull()).withColumn("_parent", F.coalesce(parent, F.lit("")))
 
 
 def inherit_from_ancestor(
@@ -223,8 +238,7 @@ def inherit_from_ancestor(
     one output row per target row.
     """
     lookup = lookup if lookup is not None else ref_code_lookup(nodes)
-    parent = parent_path(F.col(PATH), sep)
-    with_parent = targets.withColumn("_has_parent", parent.isNotNull()).withColumn("_parent", F.coalesce(parent, F.lit("")))
+    with_parent = with_parent_key(targets, sep)
     parents = with_parent.select(*PARENT_KEY).distinct()
     resolved = resolve_parent_paths(parents, lookup, on_missing, sep, width)
     out = with_parent.join(resolved, PARENT_KEY, "left").drop(*PARENT_KEY)

@@ -136,17 +136,3 @@ def upsert_by_id(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rows replace target rows of the same id; other target rows stay; nothing is deleted."""
     kept = target.join(batch.select("id"), "id", "left_anti")
     return batch.select(*PARTS_COLUMNS).unionByName(kept.select(*PARTS_COLUMNS))
-
-
-def merge_into(spark, batch: DataFrame, target_path: str) -> None:
-    """Upsert ``batch`` into the ORC table at ``target_path`` and write the result in its place.
-
-    The merged rows are checkpointed into the shared checkpoint folder first, so
-    the overwrite never reads the files it replaces.  Merging the same batch
-    again gives the same table.
-    """
-    from bomflow.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    merged = upsert_by_id(spark.read.orc(target_path), batch).checkpoint(eager=True)
-    merged.write.mode("overwrite").orc(target_path)

@@ -63,12 +63,13 @@ def _level_table(train: DataFrame, keys: Sequence[str], level: int, min_support:
 def _predict(train: DataFrame, rows: DataFrame, chain: list[list[str]], min_support: int) -> DataFrame:
     """``rows`` with predicted_code and confidence from the first level of ``chain`` that has support.
 
-    The last, empty level is the global majority: one scalar, applied as a literal.
+    ``min_support`` holds for combinations of features. The zone alone always decides before the
+    last level does, however few labelled nodes it has. The last, empty level is the global majority: one scalar, applied as a literal.
     """
     out = rows
     for level, keys in enumerate(chain):
         if keys:
-            out = null_safe_join(out, _level_table(train, keys, level, min_support), keys, "left")
+            out = null_safe_join(out, _level_table(train, keys, level, 1 if keys == [ZONE] else min_support), keys, "left")
         else:
             top = _level_table(train, [], level, 1).first()
             code = top[f"_code{level}"] if top else None

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomflow.functions.text import strip_banner
@@ -38,8 +38,11 @@ class PartsStages:
     parts: DataFrame
 
 
-def shape_parts(inherited: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
-    """The 22 published string columns from targets carrying ``value`` (the inherited code)."""
+def shape_parts(inherited: DataFrame, run_ts: dt.datetime | str | Column) -> DataFrame:
+    """The 22 published string columns from targets carrying ``value`` (the inherited code).
+
+    ``run_ts`` is the run time, or a column with its text.
+    """
     cols = []
     for name, source in PARTS_SOURCES:
         if source in (INHERITED_CONFIG, LOCAL_CONFIG):
@@ -48,7 +51,7 @@ def shape_parts(inherited: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
             cols.append(F.col(source).cast("string").alias(name))
     cols.append(F.col("value").cast("string").alias("GFE"))
     cols.append(oci_ind_class().cast("string").alias("ociInd"))
-    cols.append(run_timestamp_text(run_ts).alias("processingDate"))
+    cols.append((run_ts if isinstance(run_ts, Column) else run_timestamp_text(run_ts)).alias("processingDate"))
     return inherited.select(*cols)
 
 

@@ -6,6 +6,8 @@ with, so a table can never disagree with its files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,6 +24,20 @@ def register_table(spark: SparkSession, name: str, schema: T.StructType, path: s
     spark.catalog.refreshTable(name)
 
 
+def replace_rows(spark: SparkSession, name: str, rows: DataFrame, versions: str) -> None:
+    """Give the external table ``name`` the contents of ``rows``, which may read that same table.
+
+    The rows are written to a new folder under ``versions``, in the table's format, and the table is
+    then pointed there in one catalog operation. A stop at any moment leaves the table whole, as it
+    was before or as it is after. Older folders stay, for readers that still use them.
+    """
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Provider'").first()
+    folder = f"{versions.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
+    rows.select(*spark.table(name).columns).write.format(details.data_type).save(folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def describe_columns(spark: SparkSession, roles: dict[str, str]) -> DataFrame:
     """(table_role, position, column_name, data_type) for each registered table, positions from 1."""
     rows = []
