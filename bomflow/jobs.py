@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomflow.operators import configurations, extraction, graph, hierarchy, history, learning, quality, sketches, text_analysis
+from bomflow.operators import assemblies, configurations, extraction, graph, hierarchy, history, learning, quality, sketches, text_analysis
 from bomflow.operators.relational import join_by_position, add_row_index
 from bomflow.plans import parts as parts_plan
 from bomflow.plans import reports
@@ -240,7 +240,7 @@ def parts_inherited_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each stage of the parts job."""
-    return parts_plan.stage_row_counts(parts_plan.parts_stages(extract_table(spark, folder), RUN_TS))
+    return parts_plan.stage_row_counts(parts_plan.parts_stages(extract_table(spark, folder), RUN_TS, write_nodes=True))
 
 
 def missing_ancestor_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,6 +266,16 @@ def subtree_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.subtree_sizes(nodes_of(spark, folder))
 
 
+def repeated_subassemblies(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal assemblies that are kept under different part ids."""
+    return assemblies.repeated_assemblies(nodes_of(spark, folder))
+
+
+def subtree_code_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The own codes that occur below each node, and how often."""
+    return assemblies.codes_below(nodes_of(spark, folder))
+
+
 def family_part_commonality(spark: SparkSession, folder: str) -> DataFrame:
     """Part ids that each pair of vehicle families shares."""
     return reports.family_part_commonality(extract_table(spark, folder))
@@ -378,6 +388,11 @@ def ref_graph_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return graph.shortest_cycles(graph.key_edges(nodes_of(spark, folder)))
 
 
+def ref_graph_loops(spark: SparkSession, folder: str) -> DataFrame:
+    """Which part ids form one loop together."""
+    return graph.key_loops(graph.key_edges(nodes_of(spark, folder)))
+
+
 def ancestor_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Every (ancestor id, descendant id) pair with its shortest distance."""
     return graph.transitive_closure(graph.key_edges(nodes_of(spark, folder)))

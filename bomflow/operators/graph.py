@@ -12,6 +12,7 @@ checkpoint folder, so a lost executor recomputes one step, not the whole loop.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -60,11 +61,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(ref_key, component): the smallest key connected to each vertex, by min-label propagation.
-
-    Each round, every vertex whose label dropped last round offers it to its
-    neighbours; only vertices that improve are carried to the next round.
-    """
+    """(ref_key, component): the smallest key connected to each vertex, by min-label propagation."""
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = _cut(undirected.filter(F.col("src") != F.col("dst")).distinct())
     # Start from the least neighbour (or self): one round done without a loop.
@@ -72,28 +69,35 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     labels = vertices.join(first, "ref_key", "left").select(
         "ref_key", F.least(F.col("ref_key"), F.coalesce("_m", F.col("ref_key"))).alias("component")
     )
-    labels = _cut(labels)
-    changed = labels.filter(F.col("component") != F.col("ref_key"))
+    return _spread_least(_cut(labels), undirected, "component")
+
+
+def _spread_least(labels: DataFrame, edges: DataFrame, label: str) -> DataFrame:
+    """``labels`` (ref_key, label) after every label spread along the directed edges, the smallest at each vertex.
+
+    Each round, every vertex whose label dropped last round offers it to its
+    neighbours; only vertices that improve are carried to the next round.
+    """
+    changed = labels
     while True:
         offers = (
-            changed.join(undirected, changed["ref_key"] == undirected["src"], "inner")
-            .select(F.col("dst").alias("ref_key"), F.col("component").alias("_offer"))
+            changed.join(edges, changed["ref_key"] == edges["src"], "inner")
+            .select(F.col("dst").alias("ref_key"), F.col(label).alias("_offer"))
             .groupBy("ref_key").agg(F.min("_offer").alias("_offer"))
         )
         improved = _cut(
             offers.join(labels, "ref_key", "inner")
-            .filter(F.col("_offer") < F.col("component"))
-            .select("ref_key", F.col("_offer").alias("component"))
+            .filter(F.col(label).isNull() | (F.col("_offer") < F.col(label)))
+            .select("ref_key", F.col("_offer").alias(label))
         )
         if improved.isEmpty():
-            break
+            return labels
         labels = _cut(
-            labels.join(improved.withColumnRenamed("component", "_new"), "ref_key", "left").select(
-                "ref_key", F.coalesce("_new", "component").alias("component")
+            labels.join(improved.withColumnRenamed(label, "_new"), "ref_key", "left").select(
+                "ref_key", F.coalesce("_new", label).alias(label)
             )
         )
         changed = improved
-    return labels
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -148,3 +152,36 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     return closure.filter(F.col("ancestor_key") == F.col("descendant_key")).select(
         F.col("ancestor_key").alias("ref_key"), F.col("min_distance").alias("cycle_length")
     )
+
+
+def key_loops(edges: DataFrame) -> DataFrame:
+    """(ref_key, loop_key, n_keys, n_edges): the loops of keys that all reach each other, named by their smallest key.
+
+    In each round every vertex of the cyclic core learns the smallest key that reaches it. The
+    vertices that reach that key back, without leaving those that share it, form a loop with it. All
+    loops that no smaller key leads to are found at once and taken out; the core shrinks accordingly.
+    """
+    whole = core = cyclic_core(edges)
+    found = []
+    while not core.isEmpty():
+        vertices = core.select(F.col("src").alias("ref_key")).union(core.select("dst")).distinct()
+        first = _spread_least(_cut(vertices.select("ref_key", F.col("ref_key").alias("first"))), core, "first")
+        ends = first.toDF("src", "_s"), first.toDF("dst", "_d")
+        inner = core.join(ends[0], "src").join(ends[1], "dst").filter(F.col("_s") == F.col("_d"))
+        back = _cut(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        start = first.select("ref_key", F.when(F.col("ref_key") == F.col("first"), F.col("first")).alias("loop_key"))
+        loop = _cut(_spread_least(_cut(start), back, "loop_key").filter("loop_key is not null"))
+        found.append(loop)
+        gone = loop.select("ref_key")
+        core = cyclic_core(core.join(gone.toDF("src"), "src", "left_anti").join(gone.toDF("dst"), "dst", "left_anti"))
+    if not found:
+        return whole.select(
+            F.col("src").alias("ref_key"), F.col("dst").alias("loop_key"), F.lit(0).cast("long").alias("n_keys"), F.lit(0).cast("long").alias("n_edges")
+        )
+    members = _cut(reduce(DataFrame.unionByName, found))
+    ends = members.toDF("src", "_s"), members.toDF("dst", "_d")
+    inside = whole.join(ends[0], "src").join(ends[1], "dst").filter(F.col("_s") == F.col("_d"))
+    # A key that merely lies between two loops is taken out as a loop without edges.
+    n_edges = inside.groupBy(F.col("_s").alias("loop_key")).agg(F.count(F.lit(1)).alias("n_edges"))
+    n_keys = members.groupBy("loop_key").agg(F.count(F.lit(1)).alias("n_keys"))
+    return members.join(n_keys, "loop_key").join(n_edges, "loop_key").select("ref_key", "loop_key", "n_keys", "n_edges")

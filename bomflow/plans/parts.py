@@ -58,8 +58,8 @@ def shape_parts(inherited: DataFrame, run_ts: dt.datetime | str | Column) -> Dat
 def parts_stages(extract: DataFrame, run_ts: dt.datetime | str, on_missing: str = "stop", write_nodes: bool = False) -> PartsStages:
     """Build every stage of the parts job from an extract with the 21 node columns.
 
-    With ``write_nodes`` the nodes are written to the work folder first. That pays when several
-    actions use the stages, such as the audit beside the published table.
+    With ``write_nodes`` the nodes are written to the work folder first. Otherwise every stage that
+    reads them sorts them anew.
     """
     require_columns(extract, NODE_COLUMNS, "parts source")
     nodes = extract_nodes(extract)
@@ -72,8 +72,11 @@ def parts_stages(extract: DataFrame, run_ts: dt.datetime | str, on_missing: str
 
 
 def parts_table(extract: DataFrame, run_ts: dt.datetime | str, on_missing: str = "stop") -> DataFrame:
-    """The published parts table for one run."""
-    return parts_stages(extract, run_ts, on_missing).parts
+    """The published parts table for one run.
+
+    The nodes are written once, as the targets, their parents and the codes all come from them.
+    """
+    return parts_stages(extract, run_ts, on_missing, write_nodes=True).parts
 
 
 def nearest_coded_ancestor(extract: DataFrame, on_missing: str = "stop") -> DataFrame:
