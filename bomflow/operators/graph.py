@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bomflow.functions.paths import segment_key, segments
 from bomflow.schemas import KEY_WIDTH, PATH, PATH_SEP
-from bomflow.session import checkpoint_dir
+from bomflow.session import checkpoint_dir, materialised
 
 
 def path_keys(nodes: DataFrame, sep: str = PATH_SEP, width: int = KEY_WIDTH) -> DataFrame:
@@ -69,16 +69,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     labels = vertices.join(first, "ref_key", "left").select(
         "ref_key", F.least(F.col("ref_key"), F.coalesce("_m", F.col("ref_key"))).alias("component")
     )
-    return _spread_least(_cut(labels), undirected, "component")
+    labels = _cut(labels)
+    return _spread_least(labels, undirected, "component", labels.filter(F.col("component") != F.col("ref_key")))
 
 
-def _spread_least(labels: DataFrame, edges: DataFrame, label: str) -> DataFrame:
+def _spread_least(labels: DataFrame, edges: DataFrame, label: str, changed: DataFrame | None = None) -> DataFrame:
     """``labels`` (ref_key, label) after every label spread along the directed edges, the smallest at each vertex.
 
+    Vertices that no label reaches keep a null one. ``changed`` are the labels whose neighbours may
+    not have them yet, all unless given.
+
     Each round, every vertex whose label dropped last round offers it to its
     neighbours; only vertices that improve are carried to the next round.
     """
-    changed = labels
+    changed = changed if changed is not None else labels.filter(F.col(label).isNotNull())
     while True:
         offers = (
             changed.join(edges, changed["ref_key"] == edges["src"], "inner")
@@ -160,20 +164,24 @@ def key_loops(edges: DataFrame) -> DataFrame:
     In each round every vertex of the cyclic core learns the smallest key that reaches it. The
     vertices that reach that key back, without leaving those that share it, form a loop with it. All
     loops that no smaller key leads to are found at once and taken out; the core shrinks accordingly.
+
+    What one round hands to the next is written as a table: a checkpoint keeps the constraints that
+    Spark infers for its columns, and these multiply with every round.
     """
-    whole = core = cyclic_core(edges)
+    whole = core = materialised(cyclic_core(edges), "loop-edges")
     found = []
     while not core.isEmpty():
         vertices = core.select(F.col("src").alias("ref_key")).union(core.select("dst")).distinct()
-        first = _spread_least(_cut(vertices.select("ref_key", F.col("ref_key").alias("first"))), core, "first")
+        first = materialised(_spread_least(_cut(vertices.select("ref_key", F.col("ref_key").alias("first"))), core, "first"), "first-keys")
         ends = first.toDF("src", "_s"), first.toDF("dst", "_d")
         inner = core.join(ends[0], "src").join(ends[1], "dst").filter(F.col("_s") == F.col("_d"))
         back = _cut(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         start = first.select("ref_key", F.when(F.col("ref_key") == F.col("first"), F.col("first")).alias("loop_key"))
-        loop = _cut(_spread_least(_cut(start), back, "loop_key").filter("loop_key is not null"))
+        loop = materialised(_spread_least(_cut(start), back, "loop_key").filter("loop_key is not null"), "loops")
         found.append(loop)
         gone = loop.select("ref_key")
-        core = cyclic_core(core.join(gone.toDF("src"), "src", "left_anti").join(gone.toDF("dst"), "dst", "left_anti"))
+        left = core.join(gone.toDF("src"), "src", "left_anti").join(gone.toDF("dst"), "dst", "left_anti").select("src", "dst")
+        core = cyclic_core(materialised(left, "loop-edges"))
     if not found:
         return whole.select(
             F.col("src").alias("ref_key"), F.col("dst").alias("loop_key"), F.lit(0).cast("long").alias("n_keys"), F.lit(0).cast("long").alias("n_edges")

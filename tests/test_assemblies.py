@@ -102,7 +102,9 @@ def loops(edges):
 def test_loops(spark):
     pick = random.Random(4)
     two_loops = {("b", "c"), ("c", "b"), ("c", "m"), ("m", "n"), ("n", "a"), ("a", "x"), ("x", "a"), ("s", "s"), ("q", "s"), ("", "")}
-    cases = [two_loops, {(pick.choice("abcdefghijklmnop"), pick.choice("abcdefghijklmnop")) for _ in range(22)}, {("a", "b")}]
+    # Keys that a loop leads to through others never get its name.
+    chain = {("a", "b"), ("b", "a"), ("b", "c"), ("c", "d"), ("d", "e"), ("e", "d")}
+    cases = [two_loops, chain, {(pick.choice("abcdefghijklmnop"), pick.choice("abcdefghijklmnop")) for _ in range(22)}, {("a", "b")}]
     for edges in cases:
         found = graph.key_loops(spark.createDataFrame(sorted(edges) * 2, "src string, dst string")).collect()
         assert len(found) == len(loops(edges)) and set(map(tuple, found)) == loops(edges)
