@@ -70,10 +70,6 @@ def _move_files(spark: SparkSession, source: str, target: str) -> int:
     return len(files)
 
 
-def read_orc(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.orc(path)
-
-
 def stamp(df: DataFrame, name: str, run_ts: dt.datetime | str, as_string: bool = False) -> DataFrame:
     """Add the run time as a timestamp, or as ``yyyy-MM-dd HH:mm:ss`` text."""
     value = F.lit(run_timestamp_str(run_ts)) if as_string else run_timestamp(run_ts)
