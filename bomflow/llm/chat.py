@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 
 from bomflow.llm.chunks import each_ids, library_encoder, token_bytes
 
-# A tree is closed once it has so many characters or conversations; the next one repeats what they share.
+# A tree is closed once so many characters were added to its first conversation, or as many as that
+# one has if it is longer: the next tree repeats what they share, which so at most doubles the output.
 TREE_CHARS = 200_000
-TREE_CONVERSATIONS = 4_096
+
+# Counted for each conversation besides its own characters.
+LEAF_CHARS = 50
 
 _CONTROL = r"(?=\|\w+\|>|/?INST\]|/?s>|</?SYS>>)"
 _ESCAPE = re.compile(r"([<\[])(\\*)" + _CONTROL)
@@ -113,12 +116,12 @@ def conversation_trees(turns: DataFrame, tokenizer: str) -> DataFrame:
         parents: list[int] = []
         leaves: list[tuple[int, int]] = []
         path: list[int] = []
-        chars = 0
+        first = added = 0
         for batch in batches:
             for key, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if chars >= TREE_CHARS or len(leaves) >= TREE_CONVERSATIONS:
+                if added >= max(TREE_CHARS, first):
                     yield pa.RecordBatch.from_pylist([tree_row(number, nodes, parents, leaves, tokenizer)], _TREE)
-                    nodes, parents, leaves, path, chars, number = [], [], [], [], 0, number + 1
+                    nodes, parents, leaves, path, added, number = [], [], [], [], 0, number + 1
                 said = [(t["role"], t["text"]) for t in own]
                 shared = 0
                 while shared < min(len(path), len(said)) and nodes[path[shared]] == said[shared]:
@@ -128,7 +131,11 @@ def conversation_trees(turns: DataFrame, tokenizer: str) -> DataFrame:
                     parents.append(path[-1] if path else -1)
                     path.append(len(nodes))
                     nodes.append(t)
-                    chars += len(t[0]) + len(t[1])
+                size = LEAF_CHARS + sum(len(role) + len(text) for role, text in said[shared:])
+                if leaves:
+                    added += size
+                else:
+                    first = size
                 leaves.append((key, path[-1]))
         if leaves:
             yield pa.RecordBatch.from_pylist([tree_row(number, nodes, parents, leaves, tokenizer)], _TREE)

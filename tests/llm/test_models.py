@@ -133,3 +133,17 @@ def test_conversation_trees(spark, tokenizers_dir, monkeypatch):
             # A node's first position is the number of tokens it attends to before itself.
             assert positions[node.start] == sum(a.end - a.start for a in node.attends)
     assert conversation_trees(table.limit(0), path).count() == 0
+
+
+def test_a_long_common_beginning_is_written_once(spark, tokenizers_dir):
+    # Made-up chat turns: 30 conversations with the same very long first turn.
+    common = "the same long request " * 12_000
+    rows = [(c, t, r, x) for c in range(30) for t, r, x in ((1, "user", common), (2, "assistant", f"answer {c}"))]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string").coalesce(1)
+    path = f"{tokenizers_dir}/byte_bpe_50k.json"
+    trees = conversation_trees(table, path).cache()
+    nodes = trees.select(F.explode("nodes").alias("n")).select("n.*").collect()
+    assert sum(n.parent < 0 for n in nodes) == trees.count() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    read = read_conversations(trees, path).collect()
+    assert sorted((r.conv_id, r.loss_text) for r in read) == [(c, f"answer {c}") for c in range(30)]
+    assert all(r.turns[0].text == common for r in read)
