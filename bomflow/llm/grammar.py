@@ -1,7 +1,7 @@
 """Token-id files compressed by a grammar of frequent pairs.
 
 Ids are written in blocks of whole documents. In each block the most frequent pairs of adjacent
-symbols are replaced by new symbols, again and again, as long as that pays. A block stores the
+symbols are replaced by new symbols, again and again, until no pair is frequent. A block stores the
 rules and the number of ids that each new symbol stands for, so that any stretch of a document can
 be decoded without its neighbours. No rule crosses the end of a document.
 
@@ -27,9 +27,6 @@ FIRST_SYMBOL = 1 << 24
 # A pair must occur so often in a block to get a rule: a rule costs as much as it saves below that.
 LEAST_COUNT = 4
 
-# A round that shortens the block by less than this share is the last.
-LEAST_GAIN = 0.01
-
 # Ids per block. A longer document has a block of its own.
 BLOCK_IDS = 1_000_000
 
@@ -53,42 +50,56 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     symbols = ids.astype(np.int64)
     last = np.zeros(len(symbols), bool)
     last[ends[ends > 0] - 1] = True
+    # Where a pair begins that may be frequent. One that is not can't become so: only new symbols make new pairs.
+    live = ~last
     rules: list[np.ndarray] = []
     n_rules = 0
-    while len(symbols) > 1:
-        keys = symbols[:-1] << 32 | symbols[1:]
-        inside = ~last[:-1]
-        ordered = np.sort(keys[inside])
-        heads = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.empty(0, int)
+    while True:
+        at = np.flatnonzero(live)
+        keys = symbols[at] << 32 | symbols[at + 1]
+        # Of a run of one symbol every second pair is free.
+        same = np.flatnonzero(keys >> 32 == keys & 0xFFFFFFFF)
+        if same.size:
+            start = np.diff(at[same], prepend=-2) > 1
+            place = np.arange(len(same)) - np.maximum.accumulate(np.where(start, np.arange(len(same)), 0))
+            free = np.ones(len(at), bool)
+            free[same[place % 2 == 1]] = False
+            at, keys = at[free], keys[free]
+        ordered = np.sort(keys)
+        heads = np.flatnonzero(np.diff(ordered, prepend=-1))
         counts = np.diff(np.append(heads, len(ordered)))
         often = counts >= LEAST_COUNT
+        if not often.any():
+            break
         pairs = ordered[heads[often]][np.argsort(-counts[often], kind="stable")]
         # Of pairs with the same slot the most frequent is taken now, the others in a later round.
-        pairs = pairs[np.sort(np.unique(_slot(pairs), return_index=True)[1])]
-        table = np.full(1 << _SLOTS, -1, np.int32)
-        table[_slot(pairs)] = np.arange(len(pairs), dtype=np.int32)
-        rule = table[_slot(keys)]
-        at = np.flatnonzero((rule >= 0) & inside)
-        at = at[pairs[rule[at]] == keys[at]]
-        # Of overlapping pairs the more frequent goes first; among the rest every second is free.
-        rank = np.full(len(keys) + 2, np.iinfo(np.int32).max, np.int32)
-        rank[at + 1] = own = rule[at]
-        at = at[(own <= rank[at]) & (own <= rank[at + 2])]
-        if at.size:
-            start = np.concatenate([[True], np.diff(at) > 1])
-            place = np.arange(len(at)) - np.maximum.accumulate(np.where(start, np.arange(len(at)), 0))
-            at = at[place % 2 == 0]
-        if at.size < max(1, LEAST_GAIN * len(symbols)):
-            break
-        taken = np.bincount(rule[at], minlength=len(pairs)) > 0
-        used, number = np.flatnonzero(taken), (np.cumsum(taken) - 1)[rule[at]]
-        rules.append(np.stack([pairs[used] >> 32, pairs[used] & 0xFFFFFFFF], 1))
+        table, slots = np.full(1 << _SLOTS, -1, np.int32), _slot(pairs)
+        table[slots[::-1]] = np.arange(len(pairs), dtype=np.int32)[::-1]
+        shared = np.zeros(1 << _SLOTS, bool)
+        shared[slots[table[slots] != np.arange(len(pairs))]] = True
+        slots = _slot(keys)
+        rule = table[slots]
+        chosen = (rule >= 0) & (pairs[rule] == keys)
+        live[at[~chosen & ~shared[slots]]] = False
+        at, rule = at[chosen], rule[chosen]
+        # Of overlapping pairs the more frequent goes first.
+        rank = np.full(len(symbols) + 1, np.iinfo(np.int32).max, np.int32)
+        rank[at + 1] = rule
+        first = (rule <= rank[at]) & (rule <= rank[at + 2])
+        at, rule = at[first], rule[first]
+        # What is left of the others may not be frequent any more; the first pair always is.
+        taken = np.bincount(rule, minlength=len(pairs)) >= LEAST_COUNT
+        at, rule = at[taken[rule]], rule[taken[rule]]
+        used, number = pairs[taken], (np.cumsum(taken) - 1)[rule]
+        rules.append(np.stack([used >> 32, used & 0xFFFFFFFF], 1))
         symbols[at] = FIRST_SYMBOL + n_rules + number
         last[at] = last[at + 1]
         n_rules += len(used)
+        live[at] = live[at[at > 0] - 1] = True
+        live &= ~last
         left = np.ones(len(symbols), bool)
         left[at + 1] = False
-        symbols, last = symbols[left], last[left]
+        symbols, last, live = symbols[left], last[left], live[left]
     return symbols, last, np.concatenate(rules) if rules else np.empty((0, 2), np.int64)
 
 

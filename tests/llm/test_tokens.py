@@ -68,6 +68,12 @@ def test_grammar_expands_to_its_input(ids, cuts):
     sizes = np.array([len(grammar.expand(np.array([grammar.FIRST_SYMBOL + r]), rules)) for r in range(len(rules))])
     assert grammar.expansion_lengths(rules).tolist() == sizes.tolist()
     assert last.sum() == len(set(ends[ends > 0]))
+    for left, right in {p for p, end in zip(zip(symbols[:-1], symbols[1:]), last[:-1]) if not end}:
+        found = at = 0
+        while at < len(symbols) - 1:
+            hit = symbols[at] == left and symbols[at + 1] == right and not last[at]
+            found, at = found + hit, at + 1 + hit
+        assert found < grammar.LEAST_COUNT
 
 
 def test_repeats_are_compressed():
