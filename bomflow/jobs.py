@@ -20,8 +20,10 @@ from bomflow.operators.relational import join_by_position, add_row_index
 from bomflow.plans import parts as parts_plan
 from bomflow.plans import reports
 from bomflow.plans.backfill import backfilled_history
+from bomflow.plans.corrections import publish_worklist
 from bomflow.plans.load import LoadTargets, load_extract_lines
 from bomflow.plans.perimeter import perimeter
+from bomflow.plans.versions import write_versions
 from bomflow.schemas import EXTRACT_COLUMNS, PARTS_COLUMNS, PARTS_SCHEMA, PATH, PERIMETER_SCHEMA
 from bomflow.session import fresh_work_dir
 from bomflow.sinks import catalog, files, index
@@ -633,3 +635,17 @@ def extract_load_from_files(spark: SparkSession, folder: str) -> DataFrame:
     targets = load_targets(spark, folder)
     load_extract_lines(spark, lines_table(spark, folder), targets)
     return spark.table(targets.table)
+
+
+def code_correction_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Part ids to mend first: those that leave published parts without a code or with a doubtful one."""
+    base, table = fresh_work_dir(spark, "corrections"), _table_name("code_corrections")
+    publish_worklist(spark, extract_table(spark, folder), f"{base}/worklist", table)
+    return spark.table(table)
+
+
+def extract_version_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract as row versions, from which the structure at any past time can be read."""
+    base = fresh_work_dir(spark, "versions")
+    write_versions(extract_table(spark, folder), f"{base}/versions", f"{base}/bad_times")
+    return spark.read.orc(f"{base}/versions")

@@ -297,6 +297,17 @@ decided AS (SELECT s.ref_key, count(*) AS n_decided FROM inh i JOIN seg s
             ON s.physical_instance_path = i.physical_instance_path AND s.distance = i.distance
             WHERE i.status = 'missing' GROUP BY s.ref_key)
 SELECT a.ref_key, a.n_targets, CAST(coalesce(d.n_decided, 0) AS BIGINT) AS n_decided FROM affected a LEFT JOIN decided d USING (ref_key)"""
+    q["code_correction_worklist"] = f"""{BASE},
+{segments_cte('seg', 'targets')},
+{inherit_cte('inh', 'targets')},
+doubtful AS (SELECT ref_id FROM nodes WHERE ref_id IS NOT NULL GROUP BY ref_id
+             HAVING count(DISTINCT ref_e_gfe) + CAST(bool_or(ref_e_gfe IS NULL) AS INT) >= 2),
+c AS (SELECT s.ref_key, i.physical_instance_path AS p,
+        CASE WHEN s.distance IS DISTINCT FROM i.distance THEN 'uncoded' WHEN i.status = 'found' THEN 'conflict' ELSE 'missing' END AS kind
+      FROM inh i JOIN seg s USING (physical_instance_path)
+      WHERE i.status = 'none' OR (i.status = 'missing' AND s.distance <= i.distance)
+        OR (i.status = 'found' AND s.distance = i.distance AND s.ref_key IN (SELECT ref_id FROM doubtful)))
+SELECT ref_key, kind, count(DISTINCT p) AS n_parts, min(p) AS example_path FROM c GROUP BY ref_key, kind"""
     parent = (
         f"CASE WHEN strpos(s, '/') > 0 THEN left(s, length(s) - length(string_split(s, '/')[-1]) - 1) END"
     )
@@ -409,6 +420,14 @@ WHERE NOT EXISTS (SELECT 1 FROM parts_history WHERE TRY_CAST("processingDate" AS
     q["parts_publish_restart"] = f"""{parts_with}
 SELECT sink, (SELECT count(*) FROM parts) AS n_rows
 FROM (VALUES ('snapshot'), ('history_batch'), ('index'), ('parts_table'), ('history_table')) AS v(sink)"""
+    content = [c for c in EXTRACT_COLUMNS if c != "timestamp_extraction"]
+    q["extract_version_store"] = f"""WITH {PARSED},
+runs AS (SELECT {SCOPE}, ts, row_number() OVER w AS r, lead(ts) OVER w AS next
+         FROM (SELECT DISTINCT {SCOPE}, ts FROM parsed WHERE ts IS NOT NULL) WINDOW w AS (PARTITION BY {SCOPE} ORDER BY ts)),
+seen AS (SELECT DISTINCT {', '.join('p.' + c for c in content)}, p.ts, r, next FROM parsed p JOIN runs ON {scope_eq('p', 'runs')} AND p.ts = runs.ts),
+parts AS (SELECT *, r - row_number() OVER (PARTITION BY {', '.join(content)} ORDER BY r) AS stretch FROM seen)
+SELECT {', '.join(content)}, min(ts) AS valid_from, list(next ORDER BY r DESC)[1] AS valid_to
+FROM parts GROUP BY {', '.join(content)}, stretch"""
     q["family_part_commonality"] = """WITH used AS (SELECT DISTINCT family_name AS f, ref_id AS r FROM bom_extract
   WHERE family_name <> '' AND ref_id <> 'x'),
 sizes AS (SELECT f, count(*) AS n FROM used GROUP BY f)
