@@ -9,6 +9,9 @@ whatever the letters are, and no two words are compared that don't meet in one.
 Reduced words are held as polynomial hashes, from which those of all neighbours follow without
 spelling them out. Most neighbours are no word at all: a bitmap of fixed size, made of the whole
 vocabulary, sorts them out before anything is shuffled.
+
+Every join asks for a sort-merge join. The vocabulary's files are small, so Spark would broadcast it
+otherwise; on the driver, though, its words take up to a hundred times the files' size.
 """
 
 from __future__ import annotations
@@ -130,7 +133,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     neighbours = words.mapInArrow(generate, "word string, n bigint, code bigint")
     vocabulary = coded.select("code", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return neighbours.join(vocabulary, "code").filter(F.levenshtein("word", "near", 1) == 1).drop("code")
+    return neighbours.join(vocabulary.hint("merge"), "code").filter(F.levenshtein("word", "near", 1) == 1).drop("code")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
@@ -142,7 +145,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     while True:
         ahead = steps.filter("word != root").toDF("root", "next")
         further = materialised(
-            steps.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "forms"
+            steps.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "forms"
         )
         steps = further.select("word", "root")
         if further.filter("moved").isEmpty():
@@ -165,7 +168,7 @@ def spelling_variants(docs: DataFrame, text: str = "text", least_letters: int =
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), F.col("near").alias("form"))).alias("best")
     )
     usual = -F.col("best.rank") >= ratio * F.col("n")
-    known = words.join(best, "word", "left").select(
+    known = words.join(best.hint("merge"), "word", "left").select(
         "word",
         "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
@@ -173,4 +176,4 @@ def spelling_variants(docs: DataFrame, text: str = "text", least_letters: int =
         F.when(usual, -F.col("best.rank")).alias("form_n"),
     )
     known = materialised(known, "usual-forms")
-    return known.join(last_forms(known), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return known.join(last_forms(known).hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")

@@ -183,6 +183,15 @@ def test_variants_of_odd_words(spark, no_documents):
     assert spelling.spelling_variants(no_documents).count() == 0
 
 
+
+def test_the_vocabulary_is_not_sent_to_every_task(spark):
+    words = spark.createDataFrame([("bolt", 9), ("bolts", 3), ("volt", 2)], "word string, n long")
+    docs = spark.createDataFrame([("bolts " * 9 + "boltz " * 3,)], "text string")
+    for out in (spelling.near_words(words), spelling.spelling_variants(docs)):
+        assert out.count() > 0
+        assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_neighbour_hashes_are_those_of_the_edited_words():
     words = ["abcde", "é", "zzzz"]
     letters = "abcdefghijklmnopqrstuvwxyzéà"
