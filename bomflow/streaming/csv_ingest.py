@@ -38,7 +38,7 @@ def ingest_files(
     quarantine_path: str,
     ingested_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 10,
+    max_bytes_per_trigger: int = 1 << 30,
     name_col: str | None = None,
     sep: str = ";",
 ) -> StreamingQuery:
@@ -46,10 +46,12 @@ def ingest_files(
 
     ``name_col`` names a column that carries the file name (for example a
     partition column of the landing layout); by default the file's base name is used.
+    A micro-batch takes files up to ``max_bytes_per_trigger`` together, but at least one: its fixed
+    cost is paid per amount of data, not per file, so many small files do not add up to many batches.
     """
     files = (
         spark.readStream.format("text").option("wholetext", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger)).load(landing)
+        .option("maxBytesPerTrigger", str(max_bytes_per_trigger)).load(landing)
     )
     if name_col is None:
         # Files are told apart by their whole path; the tables get the base name.

@@ -99,3 +99,13 @@ def test_csv_ingest_each_file_once(spark, sf0001, scratch):
     single = jobs.extract_csv_parse(spark, sf0001)
     assert parsed.count() == single.count() * len(items)
     assert parsed.select("file_name", "line_no").distinct().count() == parsed.count()
+
+
+def test_many_small_files_make_one_batch(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    for i in range(12):
+        with open(f"{scratch}/landing/f{i:02d}.csv", "w", encoding="utf-8") as fh:
+            fh.write(f"physical_instance_path;ref_id\nA.1/B{i}.1;B{i}\n")
+    csv_ingest.ingest_files(spark, f"{scratch}/landing", f"{scratch}/parsed", f"{scratch}/bad", f"{scratch}/done", f"{scratch}/ck")
+    assert csv_ingest.read_ingested(spark, f"{scratch}/parsed").count() == 12
+    assert [r.batch_id for r in spark.read.parquet(f"{scratch}/done").select("batch_id").distinct().collect()] == [0]
