@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 
+from bomflow import jobs
 from bomflow.operators import graph
 from bomflow.operators.hierarchy import extract_nodes
 
@@ -95,3 +96,9 @@ def test_closure_law_on_extract(spark, sf0001):
     assert closure == bfs_closure(edges)
     comps = {r[0]: r[1] for r in jobs.ref_graph_components(spark, sf0001).collect()}
     assert comps == components(vertices, edges)
+
+
+def test_part_id_graph_reads_paths_only(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs.graph, "transitive_closure", lambda edges: edges)
+    plan = jobs.ancestor_closure(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
