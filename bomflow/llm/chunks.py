@@ -1,8 +1,8 @@
 """Encode whole texts through their distinct chunks.
 
-A word-boundary tokenizer gives a chunk (white space and the run of visible characters after it)
-the same ids wherever it stands, so each distinct chunk of a batch is encoded once and the ids of
-a text are gathered from its chunks' ids.
+A word-boundary tokenizer gives a chunk (white space and the run of visible characters after it, up
+to a punctuation mark) the same ids wherever it stands, so each distinct chunk of a batch is encoded
+once and the ids of a text are gathered from its chunks' ids.
 """
 
 from __future__ import annotations
@@ -20,25 +20,40 @@ import pyarrow.compute as pc
 
 # A blank or line feed after a visible character always starts a new token, in every split pattern used here.
 # These are the last bytes of visible characters in UTF-8. The bytes that end a white-space character
-# are left out, so after some letters a chunk goes on, which costs time only.
+# are left out, so after some signs a chunk goes on, which costs time only.
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = _VISIBLE[0x8B:0xC0] = True
 _VISIBLE[[0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 
+# A letter and one of these marks after it never share a token either. Marks that stand in special tokens are left out.
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
+_MARK[list(b".,;:!?%&$#*\"'()")] = True
+
+# First bytes of two-byte characters: all but those of C2 are visible, and those of C3 to C9 are letters except × and ÷.
+_TWO_BYTES, _TWO_BYTE_LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_TWO_BYTES[0xC3:0xE0] = _TWO_BYTE_LETTER[0xC3:0xCA] = True
+
 # Texts are encoded in groups of about this many bytes, so that a worker's memory stays bounded.
 GROUP_BYTES = 8_000_000
 
 # Chunks remembered between groups: at most two generations of this many.
 REMEMBERED = 150_000
 
+# Longer chunks, in bytes, are not remembered.
+LONGEST_REMEMBERED = 100
+
 
 def split_chunks(texts: pa.StringArray) -> pa.ListArray:
     """Each text as a list of chunks whose concatenation is the text; none for an empty text."""
     bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2] or pa.py_buffer(b"")
     raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    visible, letter = _VISIBLE[raw], _LETTER[raw]
+    visible[1:] |= _TWO_BYTES[raw[:-1]]
+    letter[1:] |= _TWO_BYTE_LETTER[raw[:-1]] & (raw[1:] != 0x97) & (raw[1:] != 0xB7)
     begins = np.zeros(len(raw) + 1, bool)
-    begins[1:-1] = ((raw[1:] == 0x20) | (raw[1:] == 0x0A)) & _VISIBLE[raw[:-1]]
+    begins[1:-1] = ((raw[1:] == 0x20) | (raw[1:] == 0x0A)) & visible[:-1] | _MARK[raw[1:]] & letter[:-1]
     begins[bounds - bounds[0]] = True
     starts = np.flatnonzero(begins).astype(np.int32)
     lists = np.searchsorted(starts, bounds - bounds[0]).astype(np.int32)
@@ -51,27 +66,34 @@ class ChunkEncoder:
 
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
         self._encode_many, self._remembered = encode_many, remembered
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-
-    def _ids_of(self, chunks: list[str]) -> list[bytes]:
-        found = [self._young.get(c) or self._old.get(c) for c in chunks]
-        unknown = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(unknown, self._encode_many([chunks[i] for i in unknown]), strict=True):
-            found[i] = ids
+        # Remembered chunks and, at the same places, their ids.
+        self._young = self._old = pa.array([], pa.string())
+        self._young_ids = self._old_ids = pa.array([], pa.large_binary())
+
+    def _ids_of(self, chunks: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of distinct ``chunks``; only those not remembered are encoded."""
+        at = pc.index_in(chunks, value_set=pa.concat_arrays([self._young, self._old]))
+        unknown = at.is_null().to_numpy(zero_copy_only=False)
+        new = self._encode_many(chunks.filter(pa.array(unknown)).to_numpy(zero_copy_only=False).tolist())
+        at = at.fill_null(0).to_numpy().astype(np.int64)
+        at[unknown] = len(self._young) + len(self._old) + np.arange(len(new))
+        ids = pa.concat_arrays([self._young_ids, self._old_ids, pa.array(new, pa.large_binary())]).take(pa.array(at))
         if len(self._young) >= self._remembered:
-            self._young, self._old = {}, self._young
-        room = self._remembered - len(self._young)
-        self._young.update(zip(chunks[:room], found[:room], strict=True))
-        return found
+            self._old, self._old_ids = self._young, self._young_ids
+            self._young, self._young_ids = self._young[:0], self._young_ids[:0]
+        short = pc.binary_length(chunks).to_numpy() <= LONGEST_REMEMBERED
+        added = np.flatnonzero(short & (at >= len(self._young)))[: self._remembered - len(self._young)]
+        self._young = pa.concat_arrays([self._young, chunks.take(pa.array(added))])
+        self._young_ids = pa.concat_arrays([self._young_ids, ids.take(pa.array(added))])
+        return ids
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the texts' bounds in it (one more than texts)."""
         chunks = split_chunks(texts)
         coded = pc.list_flatten(chunks).dictionary_encode()
-        pieces = self._ids_of(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-        flat = np.frombuffer(b"".join(pieces), "<u4")
+        pieces = self._ids_of(coded.dictionary)
+        sizes = pc.binary_length(pieces).to_numpy() // 4
+        flat = np.frombuffer(pieces.buffers()[2] or b"", "<u4")
         first = np.cumsum(sizes) - sizes
         codes = coded.indices.to_numpy()
         count = sizes[codes]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,17 @@ from tokenizers import Tokenizer
 
 from bomflow.llm import grammar, jobs
 from bomflow.llm.bpe import bpe_decode, bpe_encode
-from bomflow.llm.chunks import ChunkEncoder
+from bomflow.llm.chunks import ChunkEncoder, library_encoder
 from bomflow.llm.packing import pack, pack_documents
 
 from .conftest import TEXTS
 
 
+library = lru_cache(Tokenizer.from_file)
+
+
 def library_ids(path: str, texts: list[str | None]) -> list[list[int]]:
-    return [e.ids for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    return [e.ids for e in library(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_segment_tree_equals_library(spark, documents, tokenizers_dir):
@@ -54,6 +58,22 @@ def test_remembered_chunks_are_bounded():
         assert len(ids) == 70 and len(encoder._young) <= 50 and len(encoder._old) <= 50
 
 
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    encoded = []
+    encoder = ChunkEncoder(lambda chunks: encoded.extend(chunks) or [b"1234"] * len(chunks))
+    encoder.encode(pa.array([" été là, été. là été! été là là"]))
+    encoder.encode(pa.array([" là été, été"]))
+    assert sorted(encoded) == sorted([" été", " là", ",", ".", "!"])
+
+
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(st.sampled_from("aZéßŁ×÷ \n\u00a0\u2028\u3000.,'s*%\"(1ʔ\u0301") | st.characters(exclude_categories=["Cs"]), max_size=30))
+def test_chunks_have_the_ids_of_the_whole_text(tokenizers_dir, text):
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = f"{tokenizers_dir}/{name}"
+        assert library_encoder(path).encode(pa.array([text]))[0].tolist() == library_ids(path, [text])[0]
+
+
 def test_null_ids_decode_to_nothing(spark, tokenizers_dir):
     rows = spark.createDataFrame([(None,), (b"",)], "ids binary").select(bpe_decode(F.col("ids"), f"{tokenizers_dir}/word_bpe_49k.json"))
     assert [r[0] for r in rows.collect()] == ["", ""]
