@@ -19,7 +19,6 @@ from bomflow.operators.extraction import TS, with_extraction_time
 from bomflow.operators.hierarchy import (
     PARENT_KEY, boundary_parts, decision_columns, packed_decision, parent_ancestors, with_parent_key
 )
-from bomflow.operators.relational import first_by_order
 from bomflow.plans.parts import shape_parts
 from bomflow.schemas import CODE, NODE_COLUMNS, PATH, REF_ID
 
@@ -46,11 +45,12 @@ def surviving_nodes(extract: DataFrame, times: list[str]) -> DataFrame:
     known = F.array(*[F.lit(t).cast("timestamp") for t in times])
     seen = with_extraction_time(extract).withColumn(FIRST, F.size(F.filter(known, lambda t: t < F.col(TS))))
     seen = seen.filter(F.col(PATH).isNotNull() & F.col(TS).isNotNull() & (F.col(FIRST) < len(times)))
-    each = first_by_order(seen.select(*NODE_COLUMNS, FIRST), [PATH, FIRST], NODE_COLUMNS[1:])
-    # At most one row per path and run is left.
+    # All windows are per path, so that whole rows are shuffled once.
     by_value = Window.partitionBy(PATH).orderBy(*[F.col(c).asc_nulls_first() for c in NODE_COLUMNS[1:]], FIRST)
     by_run = Window.partitionBy(PATH).orderBy(FIRST)
-    ranked = each.withColumn("_rank", F.row_number().over(by_value)).withColumn("_best", F.min("_rank").over(by_run))
+    ranked = seen.select(*NODE_COLUMNS, FIRST).withColumn("_rank", F.row_number().over(by_value))
+    # The rows of one run are peers in this order, so at most one of them is left.
+    ranked = ranked.withColumn("_best", F.min("_rank").over(by_run))
     kept = ranked.filter(F.col("_rank") == F.col("_best")).drop("_rank", "_best")
     return kept.withColumn(AFTER, F.coalesce(F.lead(FIRST).over(by_run), F.lit(len(times))))
 

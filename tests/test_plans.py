@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bomflow import jobs
+from bomflow.plans.backfill import surviving_nodes
 
 
 def plan_text(df) -> str:
@@ -20,3 +21,8 @@ def test_perimeter_scan_reads_four_columns(spark, sf0001):
     assert "CartesianProduct" not in text and "EvalPython" not in text
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert schema.count(":") == 4, schema
+
+
+def test_survivors_of_all_runs_are_shuffled_once(spark, sf0001):
+    nodes = surviving_nodes(jobs.extract_table(spark, sf0001), ["2023-12-01 00:00:00", "2024-02-01 00:00:00"])
+    assert plan_text(nodes).count("Exchange hashpartitioning") == 1
