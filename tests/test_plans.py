@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import os
+import re
+
 from bomflow import jobs
 from bomflow.plans.backfill import surviving_nodes
+from bomflow.plans.parts import parts_stages, parts_table
+from bomflow.session import checkpoint_dir, local_path
+from tests.helpers import extract_rows, path
 
 
 def plan_text(df) -> str:
@@ -26,3 +34,49 @@ def test_perimeter_scan_reads_four_columns(spark, sf0001):
 def test_survivors_of_all_runs_are_shuffled_once(spark, sf0001):
     nodes = surviving_nodes(jobs.extract_table(spark, sf0001), ["2023-12-01 00:00:00", "2024-02-01 00:00:00"])
     assert plan_text(nodes).count("Exchange hashpartitioning") == 1
+
+
+def test_parts_table_shuffles_whole_rows_once(spark, sf0001):
+    folder = local_path(checkpoint_dir(spark))
+    before = set(os.listdir(folder))
+    text = io.StringIO()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        with contextlib.redirect_stdout(text):
+            parts_table(jobs.extract_table(spark, sf0001), jobs.RUN_TS).explain("formatted")
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    shuffled = re.findall(r"^\(\d+\) Exchange.*\nInput \[\d+\]: (.*)$", text.getvalue(), re.M)
+    assert sum("refinst_e_localconfig" in columns for columns in shuffled) == 1
+    assert set(os.listdir(folder)) == before
+
+
+def test_parts_table_chooses_copies_by_all_columns(spark):
+    """Copies that differ in what only targets publish: the least whole row survives, target or not."""
+    def row(spec: str, **other: str | None) -> dict:
+        base = {"physical_instance_path": path(spec), "ref_id": spec[-1] * 10, "ref_v_custodiscipline": "ASM", "refinst_e_parenttype": "ASM"}
+        return base | other
+
+    target = {"ref_v_custodiscipline": "OCI"}
+    rows = [
+        row("A", ref_e_gfe="10"),
+        # The copy that is no target is less by its maturity, then greater.
+        row("A/B", ref_maturity="1"), row("A/B", ref_maturity="2", **target),
+        row("A/C", ref_maturity="2"), row("A/C", ref_maturity="1", **target),
+        # The code below D is that of the copy with the least maturity, not the least code.
+        row("A/D", ref_maturity="1", ref_e_gfe="30"), row("A/D", ref_maturity="2", ref_e_gfe="20"),
+        row("A/D/E", **target), row("A/D/E", **target),
+        row("A/F", ref_maturity=None, ref_e_gfe="50"), row("A/F", ref_maturity="", ref_e_gfe="40"),
+        row("A/F/G", **target),
+        row("H", **target), row("I", physical_instance_path=None, **target),
+    ]
+    extract = extract_rows(spark, rows)
+    got = parts_table(extract, jobs.RUN_TS)
+    assert {(r.id, r.maturity, r.GFE) for r in got.collect()} == {
+        (path("A/C"), "1", "10"), (path("A/D/E"), "", "30"), (path("A/F/G"), "", "50"), (path("H"), "", "0"),
+    }
+    assert sorted(map(str, got.collect())) == sorted(map(str, parts_stages(extract, jobs.RUN_TS).parts.collect()))
