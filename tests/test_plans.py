@@ -8,7 +8,8 @@ import os
 import re
 
 from bomflow import jobs
-from bomflow.plans.backfill import surviving_nodes
+from bomflow.operators.hierarchy import PARENT_KEY, boundary_parts, with_parent_key
+from bomflow.plans.backfill import codes_by_run, decisions_by_run, surviving_nodes
 from bomflow.plans.parts import parts_stages, parts_table
 from bomflow.session import checkpoint_dir, local_path
 from tests.helpers import extract_rows, path
@@ -36,6 +37,15 @@ def test_survivors_of_all_runs_are_shuffled_once(spark, sf0001):
     assert plan_text(nodes).count("Exchange hashpartitioning") == 1
 
 
+def test_rows_are_spread_over_the_runs_behind_the_last_shuffle(spark, sf0001):
+    times = ["2023-12-01 00:00:00", "2024-02-01 00:00:00"]
+    nodes = surviving_nodes(jobs.extract_table(spark, sf0001), times)
+    parents = with_parent_key(boundary_parts(nodes)).select(*PARENT_KEY).distinct()
+    text = plan_text(decisions_by_run(parents, codes_by_run(nodes), len(times)))
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text)
+    assert shuffled_by and not [keys for keys in shuffled_by if re.search(r"\brun#", keys)]
+
+
 def test_parts_table_shuffles_whole_rows_once(spark, sf0001):
     folder = local_path(checkpoint_dir(spark))
     before = set(os.listdir(folder))
