Parts history backfill: shuffle only the columns that can reach the history

Symptom: parts_history_backfill shuffles all 21 columns of every extract row, though only targets publish most of them.
Evidence: over 850,000 extract rows, whole rows made up 232 of the 387 MB written, and were read three times.
Fix: as in the parts table, other rows lose those columns before the shuffle, unless they can decide which copy of a path survives.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2172 -> 1108 s, shuffle 8.84 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.98 GB, longest task 73 -> 15 s, peak JVM execution memory of a task 789 -> 436 MB; at 6 GB of input CPU 10083 -> 3466 s, shuffle 55.98 -> 17.14 GB, spill 0.59 -> 0.00 GB, read 4.37 -> 5.83 GB, longest task 112 -> 33 s, peak JVM execution memory of a task 1057 -> 411 MB; with hot keys, at 1 GB of input CPU 2055 -> 1250 s, shuffle 8.83 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.97 GB, longest task 73 -> 17 s, peak JVM execution memory of a task 789 -> 436 MB.

@@ -90,6 +90,19 @@ def _word_and_bit(number: Column) -> tuple[Column, Column]:
     return F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63)).cast("int")
 
 
+def without_unpublished(rows: DataFrame) -> DataFrame:
+    """``rows`` of the extract, emptied of the columns that only targets publish where these can't matter.
+
+    Targets are whole, and so are all copies of a path where these columns can decide which of them
+    survives. Other rows keep their part id, code, discipline and parent type.
+    """
+    word, bit = _word_and_bit(_path_number())
+    marked = rows.withColumn("_word", word).join(F.broadcast(contested_paths(rows)), "_word", "left")
+    whole = is_target() | (F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 1)
+    published = set(NODE_COLUMNS) - {PATH, REF_ID, CODE, DISCIPLINE, PARENT_TYPE}
+    return marked.select(*[F.when(whole, F.col(c)).alias(c) if c in published else F.col(c) for c in rows.columns])
+
+
 def parts_nodes(extract: DataFrame, sep: str = PATH_SEP) -> DataFrame:
     """The rows of ``extract_nodes`` as the parts table needs them, siblings together in one partition.
 
@@ -100,12 +113,7 @@ def parts_nodes(extract: DataFrame, sep: str = PATH_SEP) -> DataFrame:
     join of each parent's code, which finds the PARENT_KEY columns here. One task sorts all children of
     a parent.
     """
-    rows = extract.select(*NODE_COLUMNS).filter(F.col(PATH).isNotNull())
-    word, bit = _word_and_bit(_path_number())
-    marked = rows.withColumn("_word", word).join(F.broadcast(contested_paths(rows)), "_word", "left")
-    whole = is_target() | (F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 1)
-    needed = (PATH, REF_ID, CODE, DISCIPLINE, PARENT_TYPE)
-    slim = marked.select(*[F.col(c) if c in needed else F.when(whole, F.col(c)).alias(c) for c in NODE_COLUMNS])
+    slim = without_unpublished(extract.select(*NODE_COLUMNS).filter(F.col(PATH).isNotNull()))
     return first_by_order(with_parent_key(slim, sep).repartition(*PARENT_KEY), [*PARENT_KEY, PATH], NODE_COLUMNS[1:])
 
 

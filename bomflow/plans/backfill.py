@@ -17,10 +17,10 @@ from bomflow.functions.codes import is_valid_code
 from bomflow.functions.times import history_time
 from bomflow.operators.extraction import TS, with_extraction_time
 from bomflow.operators.hierarchy import (
-    PARENT_KEY, boundary_parts, decision_columns, packed_decision, parent_ancestors, with_parent_key
+    PARENT_KEY, boundary_parts, decision_columns, packed_decision, parent_ancestors, with_parent_key, without_unpublished
 )
 from bomflow.plans.parts import shape_parts
-from bomflow.schemas import CODE, NODE_COLUMNS, PATH, REF_ID
+from bomflow.schemas import CODE, NODE_COLUMNS, PATH, REF_ID, TS_TEXT
 
 FIRST, AFTER = "_first_run", "_after_run"
 
@@ -88,7 +88,9 @@ def backfilled_history(extract: DataFrame, history: DataFrame) -> DataFrame:
     runs = run_times(history)
     if not runs:
         return shape_parts(extract.limit(0).withColumn("value", F.lit("0")), F.lit(""))
-    nodes = surviving_nodes(extract, [t for t, _ in runs])
+    # Whether a path's copies can differ in what is published is known from all runs, so it holds for each.
+    rows = without_unpublished(extract.select(*NODE_COLUMNS, TS_TEXT).filter(F.col(PATH).isNotNull()))
+    nodes = surviving_nodes(rows, [t for t, _ in runs])
     targets = with_parent_key(boundary_parts(nodes))
     decisions = decisions_by_run(targets.select(*PARENT_KEY).distinct(), codes_by_run(nodes), len(runs))
     found = targets.join(decisions, PARENT_KEY, "left").withColumn("_run", F.explode(_runs_between(F.col(FIRST), F.col(AFTER))))

@@ -125,6 +125,27 @@ def test_history_of_a_changing_tree(spark):
     assert backfilled_history(extract, published.limit(0)).count() == 0
 
 
+def test_rebuilt_batches_choose_copies_by_all_columns(spark):
+    # Made-up copies of five paths, extracted on different days: targets and others, with and without the same id and code.
+    def row(p, day, **other):
+        base = {"physical_instance_path": path(p), "ref_id": p[-1] * 10, "ref_v_custodiscipline": "ASM", "refinst_e_parenttype": "ASM"}
+        return base | {"timestamp_extraction": f"{day:02d}0124-000000"} | other
+
+    target = {"ref_v_custodiscipline": "OCI"}
+    extract = extract_rows(spark, [
+        row("A", 1, ref_e_gfe="10", ref_maturity="1"), row("A", 9, ref_e_gfe="10", ref_maturity="0"),
+        row("A/B", 1, ref_maturity="2", **target), row("A/B", 5, ref_maturity="1"), row("A/B", 9, ref_maturity="0", **target),
+        row("A/C", 1, ref_maturity="2", ref_e_gfe="20"), row("A/C", 5, ref_maturity="1", ref_e_gfe="30"), row("A/C", 9, ref_maturity=None, ref_e_gfe=None),
+        row("A/C/D", 1, ref_maturity="1", **target), row("A/C/D", 5, ref_maturity=None, **target), row("A/C/D", 5, ref_maturity=None, **target),
+        row("A/C/E", 1, ref_id=None, **target), row("A/C/E", 5, **target), row("E", 1, physical_instance_path=None, **target),
+    ])
+    runs = [f"2024-01-{day:02d} 12:00:00" for day in (1, 5, 9)]
+    rebuilt = backfilled_history(extract, spark.createDataFrame([(r,) for r in runs], "processingDate string"))
+    want = [parts_table(extract.filter(extraction_time("timestamp_extraction") <= history_time(F.lit(r))), r) for r in runs]
+    assert counted(rebuilt) == sum(map(counted, want), Counter())
+    assert {r.GFE for r in rebuilt.filter(F.col("id") == path("A/C/D")).collect()} == {"20", "30", "10"}
+
+
 def test_small_zones_keep_their_own_code(spark):
     # Made-up nodes: 30 zones with one to four coded parts each, beside a large zone with another code.
     rows = [{"physical_instance_path": f"big{i}", "refinst_e_arch_zone": "big", "ref_e_gfe": "ZZ"} for i in range(200)]

@@ -6,9 +6,11 @@ import contextlib
 import io
 import os
 import re
+from unittest import mock
 
 from bomflow import jobs
 from bomflow.operators.hierarchy import PARENT_KEY, boundary_parts, with_parent_key
+from bomflow.plans import backfill
 from bomflow.plans.backfill import codes_by_run, decisions_by_run, surviving_nodes
 from bomflow.plans.parts import parts_stages, parts_table
 from bomflow.session import checkpoint_dir, local_path
@@ -46,6 +48,16 @@ def test_rows_are_spread_over_the_runs_behind_the_last_shuffle(spark, sf0001):
     assert shuffled_by and not [keys for keys in shuffled_by if re.search(r"\brun#", keys)]
 
 
+def test_rebuilt_history_shuffles_published_columns_of_targets_only(spark):
+    """Made-up nodes without copies: the long text of the one that is no target is gone before rows are shuffled."""
+    row = {"ref_id": "B" * 10, "refinst_e_parenttype": "ASM", "refinst_e_localconfig": "text", "timestamp_extraction": "010124-000000"}
+    rows = [row | {"physical_instance_path": path(p), "ref_v_custodiscipline": d} for p, d in (("A", "ASM"), ("B", "OCI"))]
+    with mock.patch.object(backfill, "surviving_nodes", wraps=backfill.surviving_nodes) as nodes:
+        published = spark.createDataFrame([("2024-02-01 00:00:00",)], "processingDate string")
+        assert [r.localConfiguration for r in backfill.backfilled_history(extract_rows(spark, rows), published).collect()] == ["text"]
+    assert {r.refinst_e_localconfig for r in nodes.call_args.args[0].filter("ref_v_custodiscipline = 'ASM'").collect()} == {None}
+
+
 def test_parts_table_shuffles_whole_rows_once(spark, sf0001):
     folder = local_path(checkpoint_dir(spark))
     before = set(os.listdir(folder))
