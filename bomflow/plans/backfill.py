Parts history backfill: parse a row's extraction time once instead of for every run

Symptom: most of the computing time of parts_history_backfill goes into the scan that numbers the runs, and it grows with the number of runs.
Evidence: Spark moved the parsing of the time into the lambda that compares it with each of the 16 runs, and into the filter as well; that stage took 105 of 246 CPU seconds over 850,000 extract rows.
Fix: the time is compared in one flat expression over a column that Spark parses once, and the filter looks at the last run only.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2172 -> 1108 s, shuffle 8.84 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.98 GB, longest task 73 -> 15 s, peak JVM execution memory of a task 789 -> 436 MB; at 6 GB of input CPU 10083 -> 3466 s, shuffle 55.98 -> 17.14 GB, spill 0.59 -> 0.00 GB, read 4.37 -> 5.83 GB, longest task 112 -> 33 s, peak JVM execution memory of a task 1057 -> 411 MB; with hot keys, at 1 GB of input CPU 2055 -> 1250 s, shuffle 8.83 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.97 GB, longest task 73 -> 17 s, peak JVM execution memory of a task 789 -> 436 MB.

@@ -42,9 +42,10 @@ def surviving_nodes(extract: DataFrame, times: list[str]) -> DataFrame:
     Of the rows that share a path and had been extracted by a run, the least by the other columns
     survives, as in ``extract_nodes``.
     """
-    known = F.array(*[F.lit(t).cast("timestamp") for t in times])
-    seen = with_extraction_time(extract).withColumn(FIRST, F.size(F.filter(known, lambda t: t < F.col(TS))))
-    seen = seen.filter(F.col(PATH).isNotNull() & F.col(TS).isNotNull() & (F.col(FIRST) < len(times)))
+    known = [F.lit(t).cast("timestamp") for t in times]
+    seen = with_extraction_time(extract).filter(F.col(PATH).isNotNull() & (F.col(TS) <= known[-1]))
+    # One flat CASE, so that Spark parses a row's time once; inside a lambda over the runs it would do so for each.
+    seen = seen.withColumn(FIRST, F.coalesce(*[F.when(F.col(TS) <= t, F.lit(run)) for run, t in enumerate(known)]))
     # All windows are per path, so that whole rows are shuffled once.
     by_value = Window.partitionBy(PATH).orderBy(*[F.col(c).asc_nulls_first() for c in NODE_COLUMNS[1:]], FIRST)
     by_run = Window.partitionBy(PATH).orderBy(FIRST)

@@ -39,6 +39,12 @@ def test_survivors_of_all_runs_are_shuffled_once(spark, sf0001):
     assert plan_text(nodes).count("Exchange hashpartitioning") == 1
 
 
+def test_extraction_times_are_not_parsed_for_every_run(spark, sf0001):
+    extract = jobs.extract_table(spark, sf0001)
+    few, many = (plan_text(surviving_nodes(extract, [f"2024-01-{day:02d} 00:00:00" for day in range(1, n)])) for n in (3, 30))
+    assert "lambda" not in many and few.count("make_timestamp") == many.count("make_timestamp")
+
+
 def test_rows_are_spread_over_the_runs_behind_the_last_shuffle(spark, sf0001):
     times = ["2023-12-01 00:00:00", "2024-02-01 00:00:00"]
     nodes = surviving_nodes(jobs.extract_table(spark, sf0001), times)
