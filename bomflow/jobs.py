Parts job: a resumed run uses the nodes that the stopped attempt wrote

Symptom: parts_publish_restart sorts the whole extract into nodes twice, once before the stop and once after it.
Evidence: over 850,000 extract rows, both attempts shuffled the same 231 MB for it, of 630 MB in all, and wrote the same nodes.
Fix: the run's progress folder notes where its nodes are; a resumed run reads them if its query and the files of the extract are unchanged. A finished run starts anew, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1528 -> 1325 s, shuffle 6.59 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 4.89 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5595 -> 4051 s, shuffle 40.38 -> 26.12 GB, spill 0.00 -> 0.00 GB, read 34.56 -> 30.23 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1821 -> 1457 s, shuffle 6.54 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.85 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -25,9 +25,9 @@ from bomflow.plans.load import LoadTargets, load_extract_lines
 from bomflow.plans.perimeter import perimeter
 from bomflow.plans.versions import write_versions
 from bomflow.schemas import EXTRACT_COLUMNS, PARTS_COLUMNS, PARTS_SCHEMA, PATH, PERIMETER_SCHEMA
-from bomflow.session import fresh_work_dir
+from bomflow.session import fresh_work_dir, write_marker
 from bomflow.sinks import catalog, files, index
-from bomflow.sinks.publish import PartsTargets, PerimeterTargets, publish_parts, publish_perimeter
+from bomflow.sinks.publish import PARTS_SINKS, PartsTargets, PerimeterTargets, publish_parts, publish_perimeter, run_progress
 from bomflow.sources.delimited import parse_extract_lines, quarantined_lines
 from bomflow.sources.tables import read_parquet_table, require_columns, scan_table
 
@@ -458,9 +458,17 @@ def perimeter_targets(base: str) -> PerimeterTargets:
 
 
 def run_parts_job(spark: SparkSession, extract: DataFrame, targets: PartsTargets, run_ts: str, stop_after: str | None = None) -> DataFrame:
-    """The whole parts job: build, audit and publish; returns the snapshot read back."""
-    stages = parts_plan.parts_stages(extract, run_ts, write_nodes=True)
-    publish_parts(spark, stages.parts, targets, run_ts, audit=parts_plan.stage_row_counts(stages), stop_after=stop_after)
+    """The whole parts job: build, audit and publish; returns the snapshot read back.
+
+    A run that stopped before its last sink is resumed with the nodes it had written, unless the
+    extract has changed since.
+    """
+    progress = run_progress(targets, run_ts)
+    note = f"{progress}/nodes" if progress else None
+    stages = parts_plan.parts_stages(extract, run_ts, write_nodes=True, nodes_note=note)
+    done = publish_parts(spark, stages.parts, targets, run_ts, audit=parts_plan.stage_row_counts(stages), stop_after=stop_after)
+    if note and set(done) == set(PARTS_SINKS):
+        write_marker(spark, note)
     return spark.read.orc(targets.snapshot)
 
 

@@ -56,16 +56,18 @@ def shape_parts(inherited: DataFrame, run_ts: dt.datetime | str | Column) -> Dat
     return inherited.select(*cols)
 
 
-def parts_stages(extract: DataFrame, run_ts: dt.datetime | str, on_missing: str = "stop", write_nodes: bool = False) -> PartsStages:
+def parts_stages(
+    extract: DataFrame, run_ts: dt.datetime | str, on_missing: str = "stop", write_nodes: bool = False, nodes_note: str | None = None
+) -> PartsStages:
     """Build every stage of the parts job from an extract with the 21 node columns.
 
     With ``write_nodes`` the nodes are written to the work folder first. Otherwise every stage that
-    reads them sorts them anew.
+    reads them sorts them anew. A resumed run finds the nodes of its earlier attempt by ``nodes_note``.
     """
     require_columns(extract, NODE_COLUMNS, "parts source")
     nodes = extract_nodes(extract)
     if write_nodes:
-        nodes = materialised(nodes, "nodes")
+        nodes = materialised(nodes, "nodes", nodes_note)
     targets = boundary_parts(nodes)
     lookup = ref_code_lookup(nodes)
     inherited = inherit_from_ancestor(targets, nodes, on_missing=on_missing, lookup=lookup)

@@ -8,6 +8,7 @@ setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -63,11 +64,34 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialised(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back, so that its uses do not compute it again."""
-    folder = fresh_work_dir(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def materialised(df: DataFrame, label: str, note: str | None = None) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that its uses do not compute it again.
+
+    ``note`` is the path of a small file for jobs that can be resumed. It says where the rows were
+    written and what they came from. A later call with this note reads them again if ``df`` is the
+    same query over unchanged files. An empty note ends this.
+    """
+    spark = df.sparkSession
+    source = source_digest(df) if note else ""
+    folder, _, noted = read_marker(spark, note).partition("\n") if note else ("", "", "")
+    if not (source and noted == source and path_exists(spark, folder)):
+        folder = fresh_work_dir(spark, label)
+        df.write.parquet(folder)
+        if note:
+            write_marker(spark, note, f"{folder}\n{source}")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def source_digest(df: DataFrame) -> str:
+    """A digest of the query of ``df`` and of the name, size and time of every file that it reads; '' if it reads none."""
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256(df._jdf.queryExecution().analyzed().canonicalized().toString().encode())
+    files = sorted(df.inputFiles())
+    for file in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        digest.update(f"\n{file} {status.getLen()} {status.getModificationTime()}".encode())
+    return digest.hexdigest() if files else ""
 
 
 def local_path(path: str) -> str | None:
@@ -97,3 +121,9 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of the marker file at ``path``; '' when there is none."""
+    row = spark.read.text(path, wholetext=True).first() if path_exists(spark, path) else None
+    return row.value if row else ""

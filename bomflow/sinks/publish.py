@@ -58,6 +58,11 @@ def _run_key(run_ts: dt.datetime | str) -> str:
     return run_timestamp_str(run_ts).replace(" ", "T").replace(":", "")
 
 
+def run_progress(targets: PartsTargets, run_ts: dt.datetime | str) -> str | None:
+    """The folder that says how far the run got; None when ``targets`` keeps no progress."""
+    return f"{targets.progress.rstrip('/')}/{_run_key(run_ts)}" if targets.progress else None
+
+
 def publish_parts(
     spark: SparkSession,
     parts: DataFrame,
@@ -72,7 +77,7 @@ def publish_parts(
     Returns, per sink, whether it was written in this call.
     """
     done: dict[str, bool] = {}
-    progress = f"{targets.progress.rstrip('/')}/{_run_key(run_ts)}" if targets.progress else None
+    progress = run_progress(targets, run_ts)
     cached = parts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         steps = [
