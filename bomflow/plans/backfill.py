Parts history backfill: spread rows over the runs in more and smaller tasks

Symptom: since parts_history_backfill shuffles its codes before they are spread over the runs, a task can need more memory on large tables.
Evidence: over 4.25 million extract rows, adaptive execution merged 60 partitions into 7 by their size before the spreading; a task then used up to 596 MB and 496 MB were spilled.
Fix: these two shuffles keep all shuffle partitions.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2172 -> 1108 s, shuffle 8.84 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.98 GB, longest task 73 -> 15 s, peak JVM execution memory of a task 789 -> 436 MB; at 6 GB of input CPU 10083 -> 3466 s, shuffle 55.98 -> 17.14 GB, spill 0.59 -> 0.00 GB, read 4.37 -> 5.83 GB, longest task 112 -> 33 s, peak JVM execution memory of a task 1057 -> 411 MB; with hot keys, at 1 GB of input CPU 2055 -> 1250 s, shuffle 8.83 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.97 GB, longest task 73 -> 17 s, peak JVM execution memory of a task 789 -> 436 MB.

@@ -56,13 +56,22 @@ def surviving_nodes(extract: DataFrame, times: list[str]) -> DataFrame:
     return kept.withColumn(AFTER, F.coalesce(F.lead(FIRST).over(by_run), F.lit(len(times))))
 
 
+def _shuffled_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys``, before each is spread over its runs.
+
+    All shuffle partitions are used: adaptive execution would merge them by their size now, and the
+    rows of the runs would then fill a task's memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def codes_by_run(nodes: DataFrame) -> DataFrame:
     """(ref_key, codes): for each part id the own code of its node with the smallest path, by run; runs without such a node are absent."""
     least = F.min(F.struct(PATH, CODE)).alias("least")
     # Reduced per stretch of runs first: there are few of them, however many nodes share an id.
     stretches = nodes.filter(F.col(REF_ID).isNotNull()).groupBy(REF_ID, FIRST, AFTER).agg(least)
     # Shuffled by id before they are spread over their runs, which serves both groupings below.
-    runs = stretches.repartition(REF_ID).select(REF_ID, "least", F.explode(_runs_between(F.col(FIRST), F.col(AFTER))).alias("run"))
+    runs = _shuffled_by(stretches, REF_ID).select(REF_ID, "least", F.explode(_runs_between(F.col(FIRST), F.col(AFTER))).alias("run"))
     each = runs.groupBy(REF_ID, "run").agg(F.min("least").alias("least"))
     codes = F.map_from_entries(F.collect_list(F.struct("run", F.struct(F.col(f"least.{CODE}").alias("code")))))
     return each.groupBy(F.col(REF_ID).alias("ref_key")).agg(codes.alias("codes"))
@@ -72,7 +81,7 @@ def decisions_by_run(parents: DataFrame, codes: DataFrame, n_runs: int) -> DataF
     """For each parent key a map from run to its nearest deciding ancestor, packed; runs where nothing decides are absent."""
     marked = parent_ancestors(parents).join(codes, "ref_key", "left").select(*PARENT_KEY, "distance", "codes")
     # As with the codes: one shuffle by parent, before the runs multiply the rows.
-    runs = marked.repartition(*PARENT_KEY).select(*PARENT_KEY, "distance", "codes", F.explode(_runs_between(F.lit(0), F.lit(n_runs))).alias("run"))
+    runs = _shuffled_by(marked, *PARENT_KEY).select(*PARENT_KEY, "distance", "codes", F.explode(_runs_between(F.lit(0), F.lit(n_runs))).alias("run"))
     runs = runs.select(*PARENT_KEY, "distance", "run", F.try_element_at("codes", F.col("run")).alias("node"))
     valid = is_valid_code(F.col("node.code"))
     deciding = runs.filter(valid | F.col("node").isNull())

@@ -52,6 +52,8 @@ def test_rows_are_spread_over_the_runs_behind_the_last_shuffle(spark, sf0001):
     text = plan_text(decisions_by_run(parents, codes_by_run(nodes), len(times)))
     shuffled_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text)
     assert shuffled_by and not [keys for keys in shuffled_by if re.search(r"\brun#", keys)]
+    # Their partitions are not merged by the size they have before that.
+    assert "REPARTITION_BY_NUM" in text and "REPARTITION_BY_COL" not in text
 
 
 def test_rebuilt_history_shuffles_published_columns_of_targets_only(spark):
